@@ -84,3 +84,17 @@ def spread(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df):
+    """Cut lineage before a DataFrame is reused by several jobs.
+
+    Uses a reliable checkpoint in the shared folder when one is configured
+    (it survives lost executors); otherwise caches, which falls back to
+    recomputation from lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df.persist()
