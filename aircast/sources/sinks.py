@@ -52,18 +52,23 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, partition
     """Apply a batch to a partitioned Parquet table, rewriting only touched partitions.
 
     ``merge`` turns the union of the stored rows of the touched partitions
-    and the batch into the new content of those partitions.  The result is
+    and the batch (told apart by a boolean ``_incoming`` column) into the
+    new content of those partitions.  The result is
     staged in a fresh folder before the target's partitions are replaced,
     and the staging folder (created here) is removed afterwards.
     """
+    incoming = batch.withColumn("_incoming", F.lit(True))
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = batch.select(partition_col).distinct()
-        current = stored.join(touched, partition_col, "left_semi")
-        combined = current.unionByName(batch.select(*stored.columns))
+        current = (stored.join(touched, partition_col, "left_semi")
+                   .withColumn("_incoming", F.lit(False)))
+        combined = current.unionByName(incoming.select(*current.columns))
     else:
-        combined = batch
+        combined = incoming
     merged = merge(combined)
+    if "_incoming" in merged.columns:
+        merged = merged.drop("_incoming")
     staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging).repartition(partition_col)
@@ -76,18 +81,20 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, partition
 def latest_wins(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Merge rule: per key keep the whole row that is largest by ``order``."""
     def merge(df: DataFrame) -> DataFrame:
-        rest = [c for c in df.columns if c not in keys]
+        rest = [c for c in df.columns if c not in keys and c != "_incoming"]
         pick = F.max_by(F.struct(*rest), F.struct(*order))
         return df.groupBy(*keys).agg(pick.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
     return merge
 
 
-def replace_issue_batches(keys: Sequence[str], stamp: str) -> Callable[[DataFrame], DataFrame]:
-    """Merge rule for forecast batches: per issue key keep only the latest-written batch."""
+def incoming_replaces(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule: every key present in the batch is replaced by the batch's rows."""
     from pyspark.sql import Window
 
     def merge(df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*keys)
-        return (df.withColumn("_latest", F.max(stamp).over(w))
-                .where(F.col(stamp) == F.col("_latest")).drop("_latest").dropDuplicates())
+        has_new = F.max(F.col("_incoming").cast("int")).over(w)
+        return (df.withColumn("_has_new", has_new)
+                .where(F.col("_incoming") | (F.col("_has_new") == 0))
+                .drop("_has_new").dropDuplicates())
     return merge
