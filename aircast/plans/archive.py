@@ -82,3 +82,36 @@ def build_archive_panel(spark: SparkSession, root: str, out_dir: str | None = No
     panel_path = os.path.join(out_dir, "panel")
     write_table(archive_panel(spark, root), panel_path)
     return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
+
+
+# --- reference SQL (DuckDB) for the weather archive jobs, used by the tests -----------------
+
+WEATHER_ARCHIVE_CLEAN_SQL = """
+WITH typed AS (
+    SELECT stn,
+           CASE WHEN regexp_full_match(CAST(yyyymmdd AS VARCHAR), '[0-9]{{8}}')
+                THEN CAST(try_strptime(CAST(yyyymmdd AS VARCHAR), '%Y%m%d') AS DATE) END AS date,
+           {casts}
+    FROM weather_archive
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY stn, date
+        ORDER BY ({filled}) DESC, {order}) AS rn
+    FROM typed WHERE date BETWEEN DATE '2011-01-01' AND DATE '2024-06-30'
+)
+SELECT stn, date, {cols}, dayname(date) AS weekday FROM ranked WHERE rn = 1
+""".format(
+    casts=",\n           ".join(
+        f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END AS {c}"
+        for c in WEATHER_COLUMNS),
+    filled=" + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in WEATHER_COLUMNS),
+    order=", ".join(f"{c} DESC NULLS LAST" for c in WEATHER_COLUMNS),
+    cols=", ".join(WEATHER_COLUMNS))
+
+PARSE_COMPACT_DATE_SQL = """
+SELECT yyyymmdd, d AS date, strftime(d, '%Y-%m-%d') AS iso_text
+FROM (SELECT DISTINCT yyyymmdd,
+             CASE WHEN regexp_full_match(CAST(yyyymmdd AS VARCHAR), '[0-9]{8}')
+                  THEN CAST(try_strptime(CAST(yyyymmdd AS VARCHAR), '%Y%m%d') AS DATE) END AS d
+      FROM weather_archive)
+"""

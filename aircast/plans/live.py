@@ -153,3 +153,93 @@ def weather_union(spark: SparkSession, root: str) -> DataFrame:
     cols = ["area_code", "date", "wind_speed", "mean_temp", "global_radiation", "precipitation",
             "pressure", "minimum_visibility", "humidity", "weekday", "source"]
     return archive.unionByName(feed, allowMissingColumns=True).select(*cols)
+
+
+# --- reference SQL (DuckDB) for the jobs above, used by the tests --------------------------
+
+_LATEST_CTE = """
+WITH r AS (
+    SELECT reading_id, area_code, station_code, upper(trim(formula)) AS formula, measured_at,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value, received_at
+    FROM readings WHERE upper(trim(formula)) IN ('NO2', 'O3')
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY station_code, formula, measured_at
+                                 ORDER BY received_at DESC, reading_id DESC) AS rn
+    FROM r
+), deliveries AS (
+    SELECT station_code, formula, measured_at, count(DISTINCT reading_id) AS n_deliveries
+    FROM r GROUP BY ALL
+), latest AS (
+    SELECT k.area_code, k.station_code, k.formula, k.measured_at, k.value, k.received_at,
+           d.n_deliveries
+    FROM ranked k JOIN deliveries d USING (station_code, formula, measured_at) WHERE k.rn = 1
+)"""
+
+READINGS_LATEST_SQL = _LATEST_CTE + """
+SELECT area_code, station_code, formula, measured_at, value, received_at, n_deliveries FROM latest
+"""
+
+_DAILY_CTE = _LATEST_CTE + """, daily AS (
+    SELECT area_code, formula,
+           DATE '1970-01-01' + CAST((epoch_us(measured_at) - 32400000001) // 86400000000 + 1 AS INTEGER)
+               AS date,
+           avg(value) AS value, count(value) AS n_readings
+    FROM latest GROUP BY ALL HAVING count(value) > 0
+)"""
+
+DAILY_POOLED_SQL = _DAILY_CTE + """
+SELECT area_code, formula, date, value, n_readings FROM daily
+"""
+
+THRESHOLD_STATUS_SQL = _DAILY_CTE + """
+SELECT area_code, formula, date, value,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN round_even(value, 0) < (CASE formula WHEN 'O3' THEN 120.0 ELSE 40.0 END) THEN 'Good'
+            ELSE 'Bad' END AS status
+FROM daily
+"""
+
+SEVERITY_BAND_SQL = _DAILY_CTE + """
+SELECT area_code, formula, date, value,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN value < (CASE formula WHEN 'O3' THEN 120.0 ELSE 40.0 END) THEN 1
+            WHEN value < 2 * (CASE formula WHEN 'O3' THEN 120.0 ELSE 40.0 END) THEN 2
+            ELSE 3 END AS band
+FROM daily
+"""
+
+LIMIT_EXCEEDANCE_SQL = _DAILY_CTE + """, status AS (
+    SELECT area_code, formula, date,
+           CASE WHEN round_even(value, 0) < (CASE formula WHEN 'O3' THEN 120.0 ELSE 40.0 END)
+                THEN 'Good' ELSE 'Bad' END AS status
+    FROM daily
+)
+SELECT area_code, formula, date_trunc('month', date)::DATE AS month, count(status) AS n_days,
+       count(*) FILTER (WHERE status = 'Bad') AS n_bad,
+       count(*) FILTER (WHERE status = 'Bad') / count(status) AS share_bad
+FROM status GROUP BY ALL
+"""
+
+STATION_HOUR_COVERAGE_SQL = _LATEST_CTE + """
+SELECT max(area_code) AS area_code, station_code, formula,
+       DATE '1970-01-01' + CAST((epoch_us(measured_at) - 3600000000) // 86400000000 AS INTEGER) AS date,
+       count(value) AS n_hours, count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(value) = 24 AS complete
+FROM latest GROUP BY station_code, formula, date
+"""
+
+LATENESS_PROFILE_SQL = """
+WITH r AS (
+    SELECT area_code, station_code, upper(trim(formula)) AS f, measured_at, reading_id,
+           CAST(trunc((epoch_us(received_at) - epoch_us(measured_at)) / 1000000) AS BIGINT) AS late
+    FROM readings
+), keys AS (
+    SELECT area_code, count(*) FILTER (WHERE ids > 1) AS n_redelivered
+    FROM (SELECT area_code, station_code, f, measured_at, count(DISTINCT reading_id) AS ids
+          FROM r GROUP BY ALL) GROUP BY area_code
+)
+SELECT r.area_code, count(*) AS n_rows, count(*) FILTER (WHERE late > 3600) AS n_late_1h,
+       count(*) FILTER (WHERE late > 86400) AS n_late_1d, max(late) AS max_lateness_s,
+       any_value(keys.n_redelivered) AS n_redelivered
+FROM r JOIN keys USING (area_code) GROUP BY r.area_code
+"""

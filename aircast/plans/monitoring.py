@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.operators import evaluate
-from aircast.plans.live import daily_pooled
+from aircast.plans.live import _DAILY_CTE, daily_pooled
 from aircast.session import read_table
 
 FORECAST_KEY = ["pollutant", "area_code", "date_predicted"]
@@ -101,3 +101,76 @@ def live_accuracy_summary(spark: SparkSession, root: str) -> DataFrame:
     return (live_accuracy(spark, root).groupBy("area_code", "pollutant")
             .agg(F.count(F.lit(1)).alias("n_horizons"), F.avg("rmse").alias("rmse"),
                  F.avg("smape_pct").alias("smape_pct")))
+
+
+# --- reference SQL (DuckDB) for the jobs above, used by the tests --------------------------
+
+
+_FORECASTS_CTE = _DAILY_CTE + """, fc AS (
+    SELECT f.* FROM forecast_history f
+    JOIN (SELECT pollutant, area_code, date_predicted, max(written_at) AS w
+          FROM forecast_history GROUP BY ALL) m
+      ON f.pollutant = m.pollutant AND f.area_code = m.area_code
+     AND f.date_predicted = m.date_predicted AND f.written_at = m.w
+), pairs AS (
+    SELECT fc.pollutant, fc.area_code, fc.date_predicted, fc.date,
+           CAST(fc.date - fc.date_predicted AS INTEGER) AS horizon,
+           fc.prediction_value, d.value AS actual_value
+    FROM fc JOIN daily d ON d.area_code = fc.area_code AND d.formula = fc.pollutant
+                        AND d.date = fc.date
+), scored AS (
+    SELECT *, prediction_value - actual_value AS err,
+           CASE WHEN abs(actual_value) + abs(prediction_value) = 0 THEN 0.0
+                ELSE 2 * abs(prediction_value - actual_value)
+                     / (abs(actual_value) + abs(prediction_value)) END AS s
+    FROM pairs WHERE prediction_value IS NOT NULL
+)"""
+
+FORECAST_BATCH_REPLACE_SQL = _FORECASTS_CTE + """
+SELECT pollutant, area_code, date_predicted, date, prediction_value, model, written_at FROM fc
+"""
+
+FORECAST_VS_ACTUAL_SQL = _FORECASTS_CTE + "\nSELECT * FROM pairs\n"
+
+ACTUALS_WITH_FORECAST_SQL = _FORECASTS_CTE + """
+SELECT d.area_code, d.formula, d.date, d.value FROM daily d
+WHERE EXISTS (SELECT 1 FROM fc WHERE fc.area_code = d.area_code AND fc.pollutant = d.formula
+                                  AND fc.date = d.date)
+"""
+
+FORECAST_SELECTION_SQL = _FORECASTS_CTE + """
+SELECT pollutant, area_code, date_predicted, date, CAST(date - date_predicted AS INTEGER) AS horizon,
+       prediction_value
+FROM fc WHERE pollutant = 'NO2' AND date - date_predicted = 2
+"""
+
+FORECAST_TIMELINE_SQL = _FORECASTS_CTE + """
+SELECT area_code, formula AS pollutant, date, false AS is_forecast, value FROM daily
+WHERE date BETWEEN DATE '2024-10-21' AND DATE '2024-10-28'
+UNION ALL
+SELECT area_code, pollutant, date, true AS is_forecast, prediction_value AS value FROM fc
+WHERE date_predicted = DATE '2024-10-28'
+"""
+
+HORIZON_METRICS_SQL = _FORECASTS_CTE + """
+SELECT pollutant, horizon, count(*) AS n, sqrt(avg(err * err)) AS rmse, avg(s) AS smape
+FROM scored GROUP BY ALL
+"""
+
+LIVE_ACCURACY_SQL = _FORECASTS_CTE + """
+SELECT area_code, pollutant, horizon, count(*) AS n, sqrt(avg(err * err)) AS rmse,
+       100 * avg(s) AS smape_pct
+FROM scored GROUP BY ALL
+"""
+
+LIVE_ACCURACY_SUMMARY_SQL = _FORECASTS_CTE + """
+SELECT area_code, pollutant, count(*) AS n_horizons, avg(rmse) AS rmse, avg(smape_pct) AS smape_pct
+FROM (SELECT area_code, pollutant, horizon, sqrt(avg(err * err)) AS rmse, 100 * avg(s) AS smape_pct
+      FROM scored GROUP BY ALL) GROUP BY ALL
+"""
+
+OVERALL_METRICS_SQL = _FORECASTS_CTE + """
+SELECT area_code, pollutant, sqrt(sum(sse) / sum(n)) AS pooled_rmse, avg(sqrt(sse / n)) AS macro_rmse
+FROM (SELECT area_code, pollutant, horizon, sum(err * err) AS sse, count(*) AS n
+      FROM scored GROUP BY ALL) GROUP BY ALL
+"""
