@@ -25,3 +25,22 @@ def minmax_scale(df: DataFrame, keys, cols: Sequence[str]) -> DataFrame:
             .when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo))
     return joined.withColumns(scaled).drop(*[c for c in joined.columns if c.startswith("_lo_")
                                              or c.startswith("_hi_")])
+
+
+def standard_scale(df: DataFrame, keys, cols: Sequence[str], fit_on=None) -> tuple[DataFrame, DataFrame]:
+    """``(x - mean) / std`` per series with the population std of the ``fit_on`` rows.
+
+    ``fit_on`` is a boolean column (for example ``split == 'train'``); only
+    those rows shape the statistics, which are returned as the second
+    DataFrame.  A constant column gets scale 1.
+    """
+    k = _keys(keys)
+    base = df.where(fit_on) if fit_on is not None else df
+    stats = base.groupBy(*k).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
+                                 *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+    for c in cols:
+        stats = stats.withColumn(f"_s_{c}", F.when(F.col(f"_s_{c}") == 0, F.lit(1.0))
+                                 .otherwise(F.col(f"_s_{c}")))
+    joined = df.join(stats, k)
+    scaled = joined.withColumns({c: (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}") for c in cols})
+    return scaled.drop(*[c for c in scaled.columns if c.startswith("_m_") or c.startswith("_s_")]), stats
