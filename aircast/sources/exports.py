@@ -44,7 +44,9 @@ def export_layout(files: DataFrame, skip_head: int = METADATA_LINES) -> DataFram
     ``skip_head`` lines are metadata and the last line is the footer.
     """
     text = F.decode(F.col("content"), "ISO-8859-1")
-    lines = F.filter(F.split(text, "\r?\n"), lambda line: F.length(line) > 0)
+    # A literal split takes Java's fast path; the CR of CRLF endings is trimmed per line.
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.rtrim(line, F.lit("\r"))),
+                     lambda line: F.length(line) > 0)
     first_data = 2 + skip_head
     n_data = F.greatest(F.size(F.col("lines")) - first_data, F.lit(0))
     return (files.select("path", lines.alias("lines"))
