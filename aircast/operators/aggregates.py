@@ -205,7 +205,8 @@ def lateness_profile(readings: DataFrame) -> DataFrame:
     late = F.expr("(unix_micros(received_at) - unix_micros(measured_at)) div 1000000")
     staged = readings.select("area_code", "station_code", F.upper(F.trim("formula")).alias("f"),
                              "measured_at", "reading_id", late.alias("lateness"))
-    per_key = (staged.groupBy("area_code", "station_code", "f", "measured_at")
+    per_key = (staged.repartition("station_code", "f", "measured_at")
+               .groupBy("area_code", "station_code", "f", "measured_at")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.count_if(F.col("lateness") > 3600).alias("n1h"),
                     F.count_if(F.col("lateness") > 86400).alias("n1d"),

@@ -80,8 +80,12 @@ def spread(df, min_partitions: int | None = None):
     tables already scan as many splits and are returned unchanged, so the
     extra exchange only ever happens when the input is small.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

@@ -28,7 +28,10 @@ def latest_revision(readings: DataFrame) -> DataFrame:
     """
     winner = F.max_by(F.struct("area_code", "value", "received_at"),
                       F.struct("received_at", "reading_id"))
-    return (readings.groupBy(*READING_KEY)
+    # One exchange on the hour key serves both the distinct count and the
+    # winner; redeliveries are rare, so a partial aggregate would not shrink
+    # the rows and would only add a second full-size shuffle.
+    return (readings.repartition(*READING_KEY).groupBy(*READING_KEY)
             .agg(winner.alias("w"), F.count_distinct("reading_id").alias("n_deliveries"))
             .select(F.col("w.area_code").alias("area_code"), *READING_KEY,
                     F.col("w.value").alias("value"), F.col("w.received_at").alias("received_at"),
