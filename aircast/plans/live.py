@@ -135,14 +135,24 @@ def feed_units_round(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_dates(spark: SparkSession, root: str, as_of=dt.date(2024, 11, 5),
-                  lookback: int = 7) -> DataFrame:
-    """Days the daily weather table still lacks per area, up to ``as_of``."""
-    stored = feed_weather(spark, root).groupBy("area_code").agg(F.max("date").alias("last"))
-    areas = read_table(spark, root, "areas").select("area_code")
-    start = F.coalesce(F.date_add("last", 1), F.date_sub(F.lit(as_of), lookback))
+                  lookback: int = 7, kind: str | None = None, ahead: int = 0) -> DataFrame:
+    """Days the daily weather table still lacks per area, up to a target day.
+
+    The target is ``as_of`` for the recent table.  For the year-ago table
+    (``kind='last_year'``) it is ``as_of - 365 + ahead`` days, so the table
+    always reaches a few days past the same day a year earlier.
+    """
+    target = as_of - dt.timedelta(days=365) + dt.timedelta(days=ahead) if kind == "last_year" else as_of
+    stored = feed_weather(spark, root, kind).groupBy("area_code").agg(F.max("date").alias("last"))
+    return pending_from(read_table(spark, root, "areas").select("area_code"), stored, target, lookback)
+
+
+def pending_from(areas: DataFrame, stored: DataFrame, target: dt.date, lookback: int) -> DataFrame:
+    """Per area: latest stored day + 1 .. target, or target - lookback .. target on first load."""
+    start = F.coalesce(F.date_add("last", 1), F.date_sub(F.lit(target), lookback))
     bounds = areas.join(stored, "area_code", "left").select("area_code", start.alias("lo"))
-    return (bounds.where(F.col("lo") <= F.lit(as_of))
-            .select("area_code", F.explode(F.sequence("lo", F.lit(as_of))).alias("date")))
+    return (bounds.where(F.col("lo") <= F.lit(target))
+            .select("area_code", F.explode(F.sequence("lo", F.lit(target))).alias("date")))
 
 
 def weather_union(spark: SparkSession, root: str) -> DataFrame:

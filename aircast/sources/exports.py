@@ -138,3 +138,20 @@ def station_drift(files: DataFrame) -> DataFrame:
     candidates = headers.select("path", "folder", "formula").join(expected, ["folder", "formula"])
     missing = candidates.join(present.select("path", "station"), ["path", "station"], "left_anti")
     return missing.select("path", "formula", F.col("station").alias("missing_station"))
+
+
+def select_periods(files: DataFrame, formula: str, start: str | None = None,
+                   end: str | None = None) -> DataFrame:
+    """Export files of one formula whose ``yyyymm`` period lies in ``[start, end]``.
+
+    The period is read from the file name, so the filter runs before any
+    content is decoded; yearly and monthly files both match on their digits.
+    """
+    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    period = F.regexp_extract(name, r"_([0-9]{4,6})", 1)
+    out = files.where(F.substring_index(name, "_", 1) == formula)
+    if start is not None:
+        out = out.where(F.rpad(period, 6, "12") >= start)
+    if end is not None:
+        out = out.where(F.rpad(period, 6, "01") <= end)
+    return out

@@ -98,3 +98,26 @@ def test_offset_day_boundaries(spark):
     assert got == [dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 2)]
     hours = [r["d"] for r in df.select(S.hour_day(F.col("t")).alias("d")).collect()]
     assert hours == [dt.date(2024, 1, 2), dt.date(2024, 1, 2), dt.date(2024, 1, 1)]
+
+
+def test_reshape_helpers(spark):
+    from aircast.operators.reshape import conform_columns, drop_incomplete, trailing_days, unpivot_stations
+    df = spark.createDataFrame([(dt.date(2024, 1, 8), 1.0, None), (dt.date(2024, 1, 1), None, 2.0),
+                                (dt.date(2023, 12, 31), 3.0, 4.0)], "t date, NL1 double, NL2 double")
+    conformed = conform_columns(df, {"date": "t", "a": "NL1", "missing": None}, {"missing": "double"})
+    assert conformed.columns == ["date", "a", "missing"]
+    assert conformed.schema["missing"].dataType.simpleString() == "double"
+    assert trailing_days(conformed, dt.date(2024, 1, 8)).count() == 2
+    long = unpivot_stations(df, ["t"], ["NL1", "NL2", "NL3"])
+    assert long.count() == 6 and long.where("value IS NULL").count() == 2
+    kept, report = drop_incomplete(df, ["NL1", "NL2"])
+    assert kept.count() == 1 and report.first()["rows_dropped"] == 2
+
+
+def test_select_periods(spark):
+    from aircast.sources.exports import select_periods
+    paths = ["archive/A/e/NO2_2019.csv", "archive/A/e/NO2_202401.csv", "archive/A/e/O3_202401.csv",
+             "archive/A/e/NO2_202407.csv"]
+    df = spark.createDataFrame([(p, bytearray(b"")) for p in paths], "path string, content binary")
+    got = sorted(r["path"] for r in select_periods(df, "NO2", "201901", "202406").collect())
+    assert got == ["archive/A/e/NO2_2019.csv", "archive/A/e/NO2_202401.csv"]
