@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,12 +91,8 @@ def permutation_importance(rows: DataFrame, weights: DataFrame,
     w = Window.partitionBy("target", "rep", "bucket").orderBy("okey", "area_code", "date")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     partner = F.coalesce(F.lead("features", 1).over(w), F.first("features").over(whole))
-    paired = reps.withColumn("xp", partner)
-    deltas = paired.select("target", "rep", "err", F.posexplode(
-        F.zip_with("xp", "features", lambda a, b: a - b)).alias("pos", "d"))
-    sums = (deltas.groupBy("target", "rep", "pos")
-            .agg(F.sum(F.col("d") * F.col("d")).alias("dd"),
-                 *[F.sum(F.element_at("err", h + 1) * F.col("d")).alias(f"ed{h}") for h in range(3)]))
+    paired = reps.withColumn("xp", partner).select("target", "rep", "features", "xp", "err")
+    sums = _pair_sums(paired)
     wl = weights.select("target", (F.col("horizon") - 1).alias("h"),
                         F.posexplode("weights").alias("pos", "w"))
     long = sums.select("target", "rep", "pos", "dd", F.posexplode(
@@ -109,6 +107,35 @@ def permutation_importance(rows: DataFrame, weights: DataFrame,
                     "importance", "std"))
 
 
+def _pair_sums(paired: DataFrame) -> DataFrame:
+    """Per (target, rep, feature): sum of d² and of e_h·d over rows, d = x' - x.
+
+    Computed with NumPy inside each Arrow batch, so a task emits only
+    ``4 * p`` numbers per target and repeat instead of one row per feature.
+    """
+    schema = ("target string, rep int, pos int, dd double, ed0 double, ed1 double, ed2 double")
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for (target, rep), g in pdf.groupby(["target", "rep"], sort=False):
+                x = np.stack(g["features"].to_numpy())
+                d = np.stack(g["xp"].to_numpy()) - x
+                e = np.stack(g["err"].to_numpy())
+                dd = (d * d).sum(axis=0)
+                ed = e.T @ d
+                for j in range(d.shape[1]):
+                    out.append((target, int(rep), j, float(dd[j]),
+                                *[float(ed[h, j]) if h < ed.shape[0] else 0.0 for h in range(3)]))
+            yield pd.DataFrame(out, columns=["target", "rep", "pos", "dd", "ed0", "ed1", "ed2"])
+
+    parts = paired.mapInPandas(run, schema)
+    return (parts.groupBy("target", "rep", "pos")
+            .agg(*[F.sum(c).alias(c) for c in ("dd", "ed0", "ed1", "ed2")]))
+
+
 def merge_rankings(permutation: DataFrame | None, shapley: DataFrame | None) -> DataFrame:
     """One ranking from permutation and Shapley scores; Shapley decides when present."""
     if permutation is None and shapley is None:

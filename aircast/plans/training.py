@@ -102,9 +102,16 @@ def coefficients(spark: SparkSession, root: str) -> DataFrame:
     return explain.coefficient_ranking(run.weights, run.feature_names)
 
 
+def permutation_buckets(rows: DataFrame, rows_per_bucket: int = 200_000) -> int:
+    """Pairing buckets for permutation importance: at least 16, about 200k rows each."""
+    return max(16, -(-rows.count() // rows_per_bucket))
+
+
 def permutation(spark: SparkSession, root: str) -> DataFrame:
     run = LinearRun(spark, root)
-    return explain.permutation_importance(_train_rows(run), run.weights, run.feature_names)
+    rows = _train_rows(run)
+    return explain.permutation_importance(rows, run.weights, run.feature_names,
+                                          buckets=permutation_buckets(rows))
 
 
 def shapley(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +122,8 @@ def shapley(spark: SparkSession, root: str) -> DataFrame:
 def ranking(spark: SparkSession, root: str) -> DataFrame:
     run = LinearRun(spark, root)
     rows = _train_rows(run)
-    perm = explain.permutation_importance(rows, run.weights, run.feature_names)
+    perm = explain.permutation_importance(rows, run.weights, run.feature_names,
+                                          buckets=permutation_buckets(rows))
     shap = explain.shapley_importance(rows, run.weights, run.feature_names)
     return explain.merge_rankings(perm, shap)
 
