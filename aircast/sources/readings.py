@@ -69,8 +69,10 @@ def page_rows(pages: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Successful pages, keeping per (station_code, formula, window_end) the latest fetch."""
-    ok = pages.where(F.col("http_status") == 200)
+    """Successful pages with a data array, keeping per (station_code, formula, window_end)
+    the latest fetch (then the largest page id)."""
+    has_data = F.json_array_length(F.get_json_object(F.col("body"), "$.data")).isNotNull()
+    ok = pages.where((F.col("http_status") == 200) & has_data)
     pick = F.max_by(F.col("page_id"), F.struct("fetched_at", "page_id"))
     return ok.groupBy("station_code", "formula", "window_end").agg(pick.alias("page_id"))
 
