@@ -253,3 +253,132 @@ SELECT r.area_code, count(*) AS n_rows, count(*) FILTER (WHERE late > 3600) AS n
        any_value(keys.n_redelivered) AS n_redelivered
 FROM r JOIN keys USING (area_code) GROUP BY r.area_code
 """
+
+_PAGE_ROWS_CTE = """
+WITH ok AS (
+    SELECT page_id, station_code AS page_station, formula AS page_formula, window_end, fetched_at,
+           json_extract(body, '$.data') AS data
+    FROM api_pages WHERE http_status = 200 AND json_array_length(json_extract(body, '$.data')) IS NOT NULL
+), elems AS (
+    SELECT page_id, page_station, page_formula, window_end, fetched_at,
+           unnest(json_extract(data, '$[*]')) AS e,
+           generate_subscripts(json_extract(data, '$[*]'), 1) - 1 AS ordinal
+    FROM ok
+), vals AS (
+    SELECT *, json_extract(e, '$.value') AS v, json_type(json_extract(e, '$.value')) AS t
+    FROM elems
+), page_rows AS (
+    SELECT page_id, CAST(ordinal AS INTEGER) AS ordinal,
+           json_extract_string(e, '$.station_number') AS station_code,
+           json_extract_string(e, '$.formula') AS formula,
+           TRY_CAST(trim(json_extract_string(e, '$.timestamp_measured')) AS TIMESTAMPTZ) AS measured_at,
+           CASE WHEN t IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(v AS DOUBLE)
+                WHEN t = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(e, '$.value')),
+                                                         '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                THEN CAST(trim(json_extract_string(e, '$.value')) AS DOUBLE) END AS value,
+           page_station, page_formula, window_end, fetched_at
+    FROM vals
+)"""
+
+MEASUREMENT_PAGE_ROWS_SQL = _PAGE_ROWS_CTE + """
+SELECT page_id, ordinal, station_code, formula, measured_at, value FROM page_rows
+"""
+
+PAGE_WINDOW_MEAN_SQL = _PAGE_ROWS_CTE + """, chosen AS (
+    SELECT page_id FROM (
+        SELECT page_id, row_number() OVER (PARTITION BY page_station, page_formula, window_end
+                                           ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM ok) WHERE rn = 1
+)
+SELECT a.area_code, p.page_formula AS formula,
+       DATE '1970-01-01' + CAST(epoch_us(p.window_end) // 86400000000 AS INTEGER) AS date,
+       avg(p.value) AS value, count(p.value) AS n_values
+FROM page_rows p
+JOIN chosen USING (page_id)
+JOIN stations s ON s.station_code = p.page_station
+JOIN areas a ON a.area_id = s.area_id
+WHERE p.value IS NOT NULL
+GROUP BY ALL
+"""
+
+_WEATHER_ROWS_CTE = """
+WITH ok AS (
+    SELECT response_id, area_code, kind, requested_at,
+           list_filter(list_transform(string_split(body, chr(10)), lambda x: rtrim(x, chr(13))),
+                       lambda x: length(trim(x)) > 0) AS lines
+    FROM weather_responses WHERE http_status = 200
+), split AS (
+    SELECT response_id, area_code, kind, requested_at,
+           list_transform(string_split(lines[1], ','), lambda x: trim(x)) AS header,
+           unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS i
+    FROM ok
+), cells AS (
+    SELECT *, string_split(line, ',') AS c FROM split
+), typed AS (
+    SELECT response_id, area_code, kind, requested_at, i,
+           TRY_CAST(trim(CASE WHEN list_position(header, 'datetime') > 0
+                              THEN c[list_position(header, 'datetime')] END) AS DATE) AS date,
+           {fields}
+    FROM cells
+), weather_rows AS (
+    SELECT * EXCLUDE (rn, i) FROM (
+        SELECT *, row_number() OVER (PARTITION BY response_id, date ORDER BY i DESC) AS rn
+        FROM typed WHERE date IS NOT NULL) WHERE rn = 1
+)""".format(fields=",\n           ".join(
+    f"CASE WHEN list_position(header, '{f}') > 0 AND regexp_full_match(trim(c[list_position(header, '{f}')]), "
+    f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(c[list_position(header, '{f}')]) AS DOUBLE) "
+    f"END AS {f}" for f in FEED_FIELDS))
+
+WEATHER_RESPONSE_ROWS_SQL = _WEATHER_ROWS_CTE + """
+SELECT response_id, area_code, kind, requested_at, date, {cols} FROM weather_rows
+""".format(cols=", ".join(FEED_FIELDS))
+
+
+def _feed_sql(kind: str | None) -> str:
+    where = f"WHERE kind = '{kind}'" if kind else ""
+    return _WEATHER_ROWS_CTE + f""", feed AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY area_code, date
+                                     ORDER BY requested_at DESC, response_id DESC) AS rn
+        FROM weather_rows {where}) WHERE rn = 1
+)"""
+
+
+WEATHER_FEED_UPSERT_SQL = _feed_sql(None) + """
+SELECT area_code, date, {cols}, response_id AS source_response_id FROM feed
+""".format(cols=", ".join(FEED_FIELDS))
+
+FEED_UNITS_TRUNCATE_SQL = _feed_sql("recent") + """
+SELECT area_code, date,
+       CAST(trunc(windspeed / 3.6 * 10) AS BIGINT) AS wind_speed,
+       CAST(trunc(temp * 10) AS BIGINT) AS mean_temp,
+       CAST(trunc(solarradiation) AS BIGINT) AS global_radiation,
+       CAST(trunc(precip * 10) AS BIGINT) AS precipitation,
+       CAST(trunc(sealevelpressure * 10) AS BIGINT) AS pressure,
+       CAST(trunc(visibility * 10) AS BIGINT) AS minimum_visibility,
+       CAST(trunc(humidity) AS BIGINT) AS humidity
+FROM feed
+"""
+
+FEED_UNITS_ROUND_SQL = _feed_sql("last_year") + """
+SELECT area_code, date,
+       CAST(round_even(windspeed / 3.6 * 10, 0) AS BIGINT) AS wind_speed,
+       CAST(round_even(temp * 10, 0) AS BIGINT) AS mean_temp,
+       CAST(round_even(solarradiation, 0) AS BIGINT) AS global_radiation,
+       CAST(round_even(precip * 10, 0) AS BIGINT) AS precipitation,
+       CAST(round_even(round_even(sealevelpressure, 0) * 10, 0) AS BIGINT) AS pressure,
+       CAST(round_even(visibility * 10, 0) AS BIGINT) AS minimum_visibility,
+       CAST(round_even(humidity, 0) AS BIGINT) AS humidity
+FROM feed
+"""
+
+PENDING_LOAD_DATES_SQL = _feed_sql(None) + """, last AS (
+    SELECT area_code, max(date) AS last FROM feed GROUP BY area_code
+), bounds AS (
+    SELECT a.area_code, coalesce(l.last + 1, DATE '2024-11-05' - 7) AS lo
+    FROM areas a LEFT JOIN last l USING (area_code)
+)
+SELECT area_code, CAST(d AS DATE) AS date
+FROM bounds, generate_series(lo, DATE '2024-11-05', INTERVAL 1 DAY) AS g(d)
+WHERE lo <= DATE '2024-11-05'
+"""

@@ -27,6 +27,13 @@ CASES = [
     (monitoring.live_accuracy_summary, monitoring.LIVE_ACCURACY_SUMMARY_SQL),
     (monitoring.overall_metrics, monitoring.OVERALL_METRICS_SQL),
     (archive.weather_clean, archive.WEATHER_ARCHIVE_CLEAN_SQL),
+    (live.page_values, live.MEASUREMENT_PAGE_ROWS_SQL),
+    (live.page_daily, live.PAGE_WINDOW_MEAN_SQL),
+    (live.weather_rows, live.WEATHER_RESPONSE_ROWS_SQL),
+    (live.feed_weather, live.WEATHER_FEED_UPSERT_SQL),
+    (live.feed_units_truncate, live.FEED_UNITS_TRUNCATE_SQL),
+    (live.feed_units_round, live.FEED_UNITS_ROUND_SQL),
+    (live.pending_dates, live.PENDING_LOAD_DATES_SQL),
     (panel.compact_dates, archive.PARSE_COMPACT_DATE_SQL),
 ]
 
