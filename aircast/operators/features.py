@@ -45,15 +45,25 @@ def _all_present(names: Sequence[str]):
     return cond
 
 
-def target_rows(wide: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ("area_code",),
-                date: str = "date") -> DataFrame:
-    """Raw (unscaled) ``x`` and ``y`` arrays for one target, with a completeness flag."""
+def _target_struct(spec: FeatureSpec) -> object:
     feats, targs = spec.feature_names(), spec.target_names()
     needed = list(dict.fromkeys([*PANEL_NUMERIC, *feats, *targs]))
-    return wide.select(*keys, F.lit(spec.target).alias("target"), date,
-                       F.array(*[F.col(c).cast("double") for c in feats]).alias("x"),
-                       F.array(*[F.col(c).cast("double") for c in targs]).alias("y"),
-                       _all_present(needed).alias("complete"))
+    return F.struct(F.lit(spec.target).alias("target"),
+                    F.array(*[F.col(c).cast("double") for c in feats]).alias("x"),
+                    F.array(*[F.col(c).cast("double") for c in targs]).alias("y"),
+                    _all_present(needed).alias("complete"))
+
+
+def target_rows(wide: DataFrame, spec: FeatureSpec | Sequence[FeatureSpec],
+                keys: Sequence[str] = ("area_code",), date: str = "date") -> DataFrame:
+    """Raw (unscaled) ``x`` and ``y`` arrays per target, with a completeness flag.
+
+    Several specs are emitted from the same wide row with ``inline``, so
+    the feature window runs once and the rows keep its partitioning by series.
+    """
+    specs = [spec] if isinstance(spec, FeatureSpec) else list(spec)
+    return wide.select(*keys, date, F.inline(F.array(*[_target_struct(s) for s in specs]))) \
+        .select(*keys, "target", date, "x", "y", "complete")
 
 
 @dataclass
@@ -79,10 +89,7 @@ def build_training_set(panel: DataFrame, keys: Sequence[str] = ("area_code",), d
     k = list(keys)
     specs = [spec_for(t) for t in targets]
     wide = wide_features(panel, k, date, specs)
-    per_target = None
-    for s in specs:
-        part = target_rows(wide, s, k, date)
-        per_target = part if per_target is None else per_target.unionByName(part)
+    per_target = target_rows(wide, specs, k, date)
     report = (per_target.groupBy(*k, "target")
               .agg(F.count(F.lit(1)).alias("rows_before"), F.count_if("complete").alias("rows_after"))
               .withColumn("rows_dropped", F.col("rows_before") - F.col("rows_after")))
