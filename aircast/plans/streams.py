@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from aircast.plans import live, serving
 from aircast.plans.training import LinearRun
 from aircast.session import run_dir
-from aircast.streaming.jobs import ForecastIssuer, ReadingsTables, landed_stream, run_available, \
-    stream_readings, stream_weather
-from aircast.streaming.jobs import _schema_of
+from aircast.streaming.jobs import (ForecastIssuer, ReadingsTables, landed_schema, landed_stream,
+                                   run_available, stream_readings, stream_weather)
 
 
 def readings_daily_mean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +60,7 @@ def forecast_issue(spark: SparkSession, root: str, out_dir: str | None = None) -
     readings = ReadingsTables(out_dir)
     issuer = ForecastIssuer(out_dir, readings, issue)
     stream = landed_stream(spark, root, "readings.parquet",
-                           _schema_of(spark, root, "readings.parquet"))
+                           landed_schema(spark, root, "readings.parquet"))
     run_available(stream, issuer.apply, os.path.join(out_dir, "_checkpoint_forecasts"))
     issued = issuer.issued(spark)
     if issued is None:

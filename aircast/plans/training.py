@@ -189,3 +189,30 @@ def run_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataF
     return (spark.read.parquet(table).where(F.col("execution_id") == execution)
             .select("run_name", "model", "target", "params", "rmse", "smape", "n_features",
                     "features"))
+
+
+# --- skill against persistence -------------------------------------------------------------
+
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Skill of the pooled linear forecast over persistence on each area's test block.
+
+    Persistence forecasts every horizon with the value observed on the issue
+    day.  ``skill = 1 - MSE_model / MSE_persistence``: positive means the
+    model beats carrying today's value forward; null when persistence is
+    exact.
+    """
+    run = LinearRun(spark, root)
+    pred = run.predictions("test")
+    today = (run.training.rows.select("area_code", "target", "date", "x")
+             .withColumn("persist", F.when(F.col("target") == "NO2", F.element_at("x", 1))
+                         .otherwise(F.element_at("x", 2))).drop("x"))
+    joined = pred.join(today, ["area_code", "target", "date"])
+    e_model = F.col("pred") - F.col("actual")
+    e_pers = F.col("persist") - F.col("actual")
+    out = (joined.groupBy("area_code", "target", "horizon")
+           .agg(F.count(F.lit(1)).alias("n"), F.avg(e_model * e_model).alias("mse_model"),
+                F.avg(e_pers * e_pers).alias("mse_persistence")))
+    return out.select("area_code", "target", F.col("horizon").cast("int"), "n",
+                      F.sqrt("mse_model").alias("rmse_model"),
+                      F.sqrt("mse_persistence").alias("rmse_persistence"),
+                      (1 - F.try_divide(F.col("mse_model"), F.col("mse_persistence"))).alias("skill"))

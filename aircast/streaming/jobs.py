@@ -92,14 +92,15 @@ class ReadingsTables:
 def stream_readings(spark: SparkSession, folder: str, out_dir: str, pattern: str = "readings*.parquet",
                     max_files_per_trigger: int | None = None) -> ReadingsTables:
     """Run the readings stream over everything landed and return its tables."""
-    schema = _schema_of(spark, folder, pattern)
+    schema = landed_schema(spark, folder, pattern)
     tables = ReadingsTables(out_dir)
     stream = landed_stream(spark, folder, pattern, schema, max_files_per_trigger)
     run_available(stream, tables.apply, os.path.join(out_dir, "_checkpoint_readings"))
     return tables
 
 
-def _schema_of(spark: SparkSession, folder: str, pattern: str):
+def landed_schema(spark: SparkSession, folder: str, pattern: str):
+    """Schema of the landed files matching ``pattern`` (read from their footers)."""
     return spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
 
 
@@ -145,7 +146,7 @@ def stream_weather(spark: SparkSession, folder: str, out_dir: str,
                    pattern: str = "weather_responses*.parquet",
                    max_files_per_trigger: int | None = None) -> WeatherTables:
     tables = WeatherTables(out_dir)
-    stream = landed_stream(spark, folder, pattern, _schema_of(spark, folder, pattern),
+    stream = landed_stream(spark, folder, pattern, landed_schema(spark, folder, pattern),
                            max_files_per_trigger)
     run_available(stream, tables.apply, os.path.join(out_dir, "_checkpoint_weather"))
     return tables

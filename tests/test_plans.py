@@ -143,3 +143,22 @@ def test_daily_refresh_is_idempotent(spark, small, workdir):
     first = sorted(map(tuple, serving.daily_refresh(spark, small, out_dir=workdir).collect()), key=str)
     again = sorted(map(tuple, serving.daily_refresh(spark, small, out_dir=workdir).collect()), key=str)
     assert first == again
+
+
+def test_forecast_skill_matches_brute_force(spark, small):
+    skill = {(r["area_code"], r["target"], r["horizon"]): r
+             for r in training.forecast_skill(spark, small).collect()}
+    assert skill
+    run = training.LinearRun(spark, small)
+    pred = run.predictions("test").collect()
+    panel = {(r["area_code"], r["date"]): r for r in archive.archive_panel(spark, small).collect()}
+    groups = {}
+    for p in pred:
+        today = panel[(p["area_code"], p["date"])][p["target"].lower()]
+        groups.setdefault((p["area_code"], p["target"], p["horizon"]), []).append(
+            (p["pred"] - p["actual"], today - p["actual"]))
+    for key, errs in groups.items():
+        e = np.array(errs)
+        mse_m, mse_p = (e[:, 0] ** 2).mean(), (e[:, 1] ** 2).mean()
+        assert skill[key]["n"] == len(errs)
+        assert skill[key]["skill"] == pytest.approx(1 - mse_m / mse_p, rel=1e-9)
