@@ -84,7 +84,7 @@ def build_archive_panel(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
 
 
-# --- reference SQL (DuckDB) for the weather archive jobs, used by the tests -----------------
+# --- weather archive results stated as DuckDB SQL over the input tables, for the tests ---
 
 WEATHER_ARCHIVE_CLEAN_SQL = """
 WITH typed AS (

@@ -165,7 +165,7 @@ def weather_union(spark: SparkSession, root: str) -> DataFrame:
     return archive.unionByName(feed, allowMissingColumns=True).select(*cols)
 
 
-# --- reference SQL (DuckDB) for the jobs above, used by the tests --------------------------
+# --- the same results stated as DuckDB SQL over the input tables, for the tests -----------
 
 _LATEST_CTE = """
 WITH r AS (

@@ -103,7 +103,7 @@ def live_accuracy_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.avg("smape_pct").alias("smape_pct")))
 
 
-# --- reference SQL (DuckDB) for the jobs above, used by the tests --------------------------
+# --- the same results stated as DuckDB SQL over the input tables, for the tests -----------
 
 
 _FORECASTS_CTE = _DAILY_CTE + """, fc AS (
