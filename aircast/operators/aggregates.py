@@ -24,8 +24,12 @@ def _keys(keys) -> list[str]:
 
 def daily_station_mean(hourly: DataFrame, keys=("area_code", "station_code", "formula"),
                        ts: str = "measured_at", value: str = "value") -> DataFrame:
-    """Mean and count of non-null hourly values per station, formula and calendar day."""
-    return (hourly.groupBy(*_keys(keys), F.to_date(F.col(ts)).alias("date"))
+    """Mean and count of non-null hourly values per station, formula and calendar day.
+
+    Hours whose time text could not be parsed have no day and are left out.
+    """
+    return (hourly.where(F.col(ts).isNotNull())
+            .groupBy(*_keys(keys), F.to_date(F.col(ts)).alias("date"))
             .agg(F.avg(value).alias("mean"), F.count(value).alias("n_values")))
 
 
