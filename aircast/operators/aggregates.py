@@ -26,11 +26,12 @@ def daily_station_mean(hourly: DataFrame, keys=("area_code", "station_code", "fo
                        ts: str = "measured_at", value: str = "value") -> DataFrame:
     """Mean and count of non-null hourly values per station, formula and calendar day.
 
-    Hours whose time text could not be parsed have no day and are left out.
+    Hours whose time text could not be parsed have no day and are left out
+    (after the aggregate, so the parse is not repeated in a pushed-down filter).
     """
-    return (hourly.where(F.col(ts).isNotNull())
-            .groupBy(*_keys(keys), F.to_date(F.col(ts)).alias("date"))
-            .agg(F.avg(value).alias("mean"), F.count(value).alias("n_values")))
+    return (hourly.groupBy(*_keys(keys), F.to_date(F.col(ts)).alias("date"))
+            .agg(F.avg(value).alias("mean"), F.count(value).alias("n_values"))
+            .where(F.col("date").isNotNull()))
 
 
 def cross_station_mean(daily: DataFrame, keys=("area_code", "formula"),

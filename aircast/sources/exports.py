@@ -66,8 +66,11 @@ def export_headers(files: DataFrame) -> DataFrame:
 def export_lines(files: DataFrame, skip_head: int = METADATA_LINES) -> DataFrame:
     """One row per hourly data line: file fields, station list, time text and cells."""
     layout = export_layout(spread(files), skip_head)
-    lines = layout.select("path", "area_code", "formula", "stations",
-                          F.explode("data_lines").alias("line"))
+    # explode_outer keeps the optimizer from inferring a "has lines" filter, which
+    # would decode and split every file a second time before the exchange.
+    lines = (layout.select("path", "area_code", "formula", "stations",
+                           F.explode_outer("data_lines").alias("line"))
+             .where(F.col("line").isNotNull()))
     cells = F.split(F.col("line"), ";")
     return lines.select("path", "area_code", "formula", "stations",
                         F.trim(F.try_element_at(cells, F.lit(4))).alias("time_text"),
