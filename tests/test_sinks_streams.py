@@ -88,3 +88,25 @@ def test_stream_with_restart_equals_batch(spark, workdir):
     tables.apply(df.where(F.col("reading_id") == 2))
     again = sorted(map(tuple, tables.daily_means(spark).select("formula", "date", "value", "n_readings").collect()))
     assert again == want
+
+
+def test_weather_stream_with_restart_equals_batch(spark, small, workdir):
+    from aircast.sources import weather
+    from aircast.streaming.jobs import WeatherTables
+    responses = spark.read.parquet(os.path.join(small, "weather_responses.parquet"))
+    landing = os.path.join(workdir, "responses")
+    bucket = (F.col("response_id") % 4).cast("int")
+    for b in range(4):
+        responses.where(bucket == b).coalesce(1).write.parquet(os.path.join(landing, f"part={b}"))
+    tables = WeatherTables(os.path.join(workdir, "out"))
+    stream = (spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(landing))
+    checkpoint = os.path.join(workdir, "out", "_ck")
+    run_available(stream, tables.apply, checkpoint)
+    run_available(stream, tables.apply, checkpoint)
+    got = tables.current(spark)
+    want = weather.latest_per_day(weather.response_rows(responses))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    failed = tables.failed(spark)
+    n_failed = responses.where(F.col("http_status") != 200).count()
+    assert (failed.count() if failed is not None else 0) == n_failed
