@@ -79,10 +79,12 @@ def partial_factors(df: DataFrame, group_cols: Sequence[str], x: str, y: str,
     return df.select(*cols).mapInPandas(run, schema)
 
 
-def _combine(df: DataFrame, keys: list[str]) -> DataFrame:
+def _combine(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Stack and re-factor the R blocks of each group, in ``order`` so results are reproducible."""
     schema = df.schema
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
         d = 1 + int(pdf["p"].iloc[0]) + int(pdf["h"].iloc[0])
         stacked = np.vstack([np.asarray(r, dtype=float).reshape(d, d) for r in pdf["r"]])
         r = _r_of(stacked)
@@ -96,11 +98,16 @@ def _combine(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def combined_factors(df: DataFrame, group_cols: Sequence[str], x: str, y: str,
                      weight: str | None = None, fan_in: int = 32) -> DataFrame:
-    """Per group: total ``n`` and the R factor of all its rows."""
+    """Per group: total ``n`` and the R factor of all its rows.
+
+    Blocks are combined within ``fan_in`` buckets of task ids, then per
+    group; each level stacks its blocks in a fixed order, so a recomputed
+    factor is bit-for-bit the same.
+    """
     group_cols = list(group_cols)
     parts = partial_factors(df, group_cols, x, y, weight)
-    level1 = _combine(parts.withColumn("part", F.col("part") % fan_in), group_cols + ["part"])
-    return _combine(level1.withColumn("part", F.lit(0)), group_cols).drop("part")
+    level1 = _combine(parts.withColumn("bucket", F.col("part") % fan_in), group_cols + ["bucket"], "part")
+    return _combine(level1.withColumn("part", F.col("bucket")), group_cols, "part").drop("part", "bucket")
 
 
 def solve_min_norm(r: np.ndarray, n: int, p: int, rcond: float | None = None):

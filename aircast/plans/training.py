@@ -68,10 +68,12 @@ class LinearRun:
         ts = training_set(spark, root)
         self.training = ts
         self.feature_names = ts.feature_names
-        self.stats = materialize(ts.stats)
+        # The split rows are checkpointed inside the training set; the statistics
+        # and weights derived from them are tiny, so caching them is enough.
+        self.stats = ts.stats.persist()
         self.matrix = materialize(ts.matrix)
         self.keys = ["area_code", "target"] if per_series else ["target"]
-        self.weights = materialize(models.fit_linear(self.matrix, self.keys))
+        self.weights = models.fit_linear(self.matrix, self.keys).persist()
         self.per_series = per_series
 
     def predictions(self, split: str | None = "test") -> DataFrame:
