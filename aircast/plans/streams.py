@@ -7,6 +7,7 @@ tables below the shared folder and returns the final table.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,21 @@ from aircast.streaming.jobs import (ForecastIssuer, ReadingsTables, landed_schem
 
 
 def readings_daily_mean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pooled 09:00-to-09:00 daily means kept current from the readings stream."""
     tables = stream_readings(spark, root, out_dir or run_dir(spark, "stream-readings"),
                              pattern="readings.parquet")
     return tables.daily_means(spark)
 
 
 def readings_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The hourly latest-revision table kept current from the readings stream."""
     tables = stream_readings(spark, root, out_dir or run_dir(spark, "stream-readings"),
                              pattern="readings.parquet")
     return tables.latest(spark)
 
 
 def weather_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The daily feed weather table kept current from the response stream."""
     tables = stream_weather(spark, root, out_dir or run_dir(spark, "stream-weather"),
                             pattern="weather_responses.parquet")
     return tables.current(spark)
@@ -43,7 +47,6 @@ def forecast_issue(spark: SparkSession, root: str, out_dir: str | None = None) -
     batch updates the daily pollution table and issues forecasts for the
     day before the latest day it touched.
     """
-    import os
     out_dir = out_dir or run_dir(spark, "stream-forecasts")
     run = LinearRun(spark, root)
     feed = live.feed_units(spark, root, "truncate")
