@@ -27,6 +27,21 @@ def hourly_archive(spark: SparkSession, root: str) -> DataFrame:
     return exports.archive_hourly_long(read_table(spark, root, "export_files"))
 
 
+def export_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Station columns each export file lacks relative to its exporter folder and formula."""
+    return exports.station_drift(read_table(spark, root, "export_files"))
+
+
+def cell_coercion(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file: numeric, blank and junk cell counts."""
+    return exports.cell_coercion_counts(read_table(spark, root, "export_files"))
+
+
+def time_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct export time text with its parsed wall-clock time."""
+    return exports.export_time_texts(read_table(spark, root, "export_files"))
+
+
 def station_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily_station_mean(hourly_archive(spark, root))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
     Tables written by jobs (panels, model folders, run logs, upsert
-    targets) live below it, and ``DataFrame.checkpoint`` uses it too.
+    targets) live below it, and ``DataFrame.checkpoint`` uses it too.  Only
+    in local mode, where one machine runs every task, an unset folder is
+    replaced by a fresh temporary one; on a cluster it must be configured.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -50,6 +53,10 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # One machine runs every task in local mode, so its own disk is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aircast-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
@@ -98,7 +105,8 @@ def materialize(df):
     recomputation from lineage.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+    if (sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)
+            or sc.master.startswith("local")):
         shared_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     return df.persist()
