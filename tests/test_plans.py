@@ -162,3 +162,23 @@ def test_forecast_skill_matches_brute_force(spark, small):
         mse_m, mse_p = (e[:, 0] ** 2).mean(), (e[:, 1] ** 2).mean()
         assert skill[key]["n"] == len(errs)
         assert skill[key]["skill"] == pytest.approx(1 - mse_m / mse_p, rel=1e-9)
+
+
+def test_per_area_fit_matches_numpy(spark, small):
+    run = training.LinearRun(spark, small, per_series=True)
+    fits = {(r["area_code"], r["target"], r["horizon"]): r for r in run.weights.collect()}
+    rows = run.matrix.where("split = 'train'").select("area_code", "target", "features", "targets").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["area_code"], r["target"]), []).append(r)
+    assert groups
+    for (area, target), rs in groups.items():
+        x = np.array([r["features"] for r in rs])
+        y = np.array([r["targets"] for r in rs])
+        xc = x - x.mean(axis=0)
+        w = np.linalg.lstsq(xc, y - y.mean(axis=0), rcond=None)[0]
+        for h in range(3):
+            f = fits[(area, target, h + 1)]
+            ours = x @ np.array(f["weights"]) + f["intercept"]
+            want = xc @ w[:, h] + y[:, h].mean()
+            assert np.allclose(ours, want, atol=1e-6)
