@@ -166,3 +166,48 @@ def test_row_windows_match_pandas(spark, small, panel_rows):
             assert close(ly[k]["o3_last_year_3_days_before"], None if pd.isna(want_ly[i]) else want_ly[i])
             e = ema[k]["no2_ema_7"]
             assert (e is None and pd.isna(want_ema[i])) or e == pytest.approx(want_ema[i], rel=1e-9)
+
+
+def _week_end(d):
+    return d + dt.timedelta(days=(6 - d.weekday()))
+
+
+def test_profiles_and_recent_rows_match_pandas(spark, small, panel_rows):
+    df = _frame(panel_rows)
+    df["week_end"] = df["date"].apply(_week_end)
+    # Normal year: weekly means within each period, then monthly means of the weekly means.
+    got = {(r["area_code"], r["period"], r["month"]): r for r in panel.normal_year(spark, small).collect()}
+    for area, g in df.groupby("area_code"):
+        latest = max(d.year for d in g["date"])
+        g = g.assign(period=["latest" if d.year == latest else "earlier" for d in g["date"]])
+        weekly = g.groupby(["period", "week_end"])[["no2", "o3"]].mean()
+        weekly = weekly[weekly["no2"].notna() | weekly["o3"].notna()].reset_index()
+        weekly["month"] = weekly["week_end"].apply(lambda d: d.month)
+        for (period, month), w in weekly.groupby(["period", "month"]):
+            row = got[(area, period, month)]
+            assert row["n_weeks"] == len(w)
+            want = w["o3"].mean()
+            assert close(row["o3"], None if pd.isna(want) else float(want))
+    # Trailing year: rows on or after the latest date minus twelve months.
+    trailing = {(r["area_code"], r["week_end"]): r for r in panel.trailing_year_weekly(spark, small).collect()}
+    for area, g in df.groupby("area_code"):
+        last = max(g["date"])
+        cut = last.replace(year=last.year - 1) if not (last.month == 2 and last.day == 29) \
+            else dt.date(last.year - 1, 2, 28)
+        kept = g[g["date"] >= cut]
+        for week, w in kept.groupby("week_end"):
+            want = w["no2"].mean()
+            assert close(trailing[(area, week)]["no2"], None if pd.isna(want) else float(want))
+    # Latest rows and day-over-day change.
+    latest = panel.latest(spark, small).collect()
+    changes = {(r["area_code"], r["date"]): r for r in panel.changes(spark, small).collect()}
+    for area, g in df.groupby("area_code"):
+        top = sorted(g["date"], reverse=True)[:11]
+        assert sorted((r["date"] for r in latest if r["area_code"] == area), reverse=True) == top
+        vals = list(g["no2"])
+        for i, d in enumerate(g["date"]):
+            prev = vals[i - 1] if i else None
+            cur = vals[i]
+            want = None if (prev is None or cur is None or pd.isna(prev) or pd.isna(cur)) \
+                else int(math.trunc(cur)) - int(math.trunc(prev))
+            assert changes[(area, d)]["no2_change"] == want
