@@ -211,3 +211,43 @@ def test_profiles_and_recent_rows_match_pandas(spark, small, panel_rows):
             want = None if (prev is None or cur is None or pd.isna(prev) or pd.isna(cur)) \
                 else int(math.trunc(cur)) - int(math.trunc(prev))
             assert changes[(area, d)]["no2_change"] == want
+
+
+def test_gap_fill_missing_report_and_decomposition_match_pandas(spark, small, panel_rows):
+    df = _frame(panel_rows)
+    cols = ["no2", "o3", "wind_speed", "mean_temp", "global_radiation", "precipitation", "pressure",
+            "minimum_visibility", "humidity"]
+    missing = {(r["area_code"], r["column"]): r for r in panel.missing_values(spark, small).collect()}
+    filled = {(r["area_code"], r["date"]): r for r in panel.gap_filled(spark, small).collect()}
+    decomposed = {(r["area_code"], r["date"]): r for r in panel.decomposition(spark, small).collect()}
+    for area, g in df.groupby("area_code"):
+        for c in cols:
+            gaps = sorted(d for d, v in zip(g["date"], g[c]) if v is None or pd.isna(v))
+            m = missing[(area, c)]
+            assert (m["n_rows"], m["n_missing"], m["missing_dates"]) == (len(g), len(gaps), gaps)
+        days = pd.date_range(min(g["date"]), max(g["date"]), freq="D").date
+        full = g.set_index("date").reindex(days)
+        ffilled = full[cols].ffill()
+        for d in days:
+            row = filled[(area, d)]
+            want = ffilled.loc[d, "o3"]
+            assert close(row["o3"], None if pd.isna(want) else float(want))
+        x = g["no2"].astype(float).ffill().dropna().to_numpy()
+        got_rows = sorted((k[1], v) for k, v in decomposed.items() if k[0] == area)
+        if len(x) < 730:
+            assert not got_rows
+            continue
+        n, period, half = len(x), 365, 182
+        csum = np.concatenate([[0.0], np.cumsum(x)])
+        trend = np.full(n, np.nan)
+        trend[half:n - half] = (csum[2 * half + 1:] - csum[:n - 2 * half]) / period
+        d_ = x - trend
+        s = np.array([np.nanmean(d_[p::period]) for p in range(period)])
+        s -= s.mean()
+        assert len(got_rows) == n
+        for i, (_, row) in enumerate(got_rows):
+            assert row["seasonal"] == pytest.approx(s[i % period], abs=1e-9)
+            if np.isnan(trend[i]):
+                assert row["trend"] is None
+            else:
+                assert row["trend"] == pytest.approx(trend[i], abs=1e-9)
