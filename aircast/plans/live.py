@@ -382,3 +382,20 @@ SELECT area_code, CAST(d AS DATE) AS date
 FROM bounds, generate_series(lo, DATE '2024-11-05', INTERVAL 1 DAY) AS g(d)
 WHERE lo <= DATE '2024-11-05'
 """
+
+RECENT_WEEK_PANEL_SQL = _DAILY_CTE + ", " + _feed_sql("recent").strip()[len("WITH"):] + """
+SELECT f.area_code, f.date, p.no2, p.o3,
+       CAST(trunc(f.windspeed / 3.6 * 10) AS BIGINT) AS wind_speed,
+       CAST(trunc(f.temp * 10) AS BIGINT) AS mean_temp,
+       CAST(trunc(f.solarradiation) AS BIGINT) AS global_radiation,
+       CAST(trunc(f.precip * 10) AS BIGINT) AS precipitation,
+       CAST(trunc(f.sealevelpressure * 10) AS BIGINT) AS pressure,
+       CAST(trunc(f.visibility * 10) AS BIGINT) AS minimum_visibility,
+       CAST(trunc(f.humidity) AS BIGINT) AS humidity,
+       dayname(f.date) AS weekday
+FROM feed f
+LEFT JOIN (SELECT area_code, date, max(CASE WHEN formula = 'NO2' THEN value END) AS no2,
+                  max(CASE WHEN formula = 'O3' THEN value END) AS o3
+           FROM daily GROUP BY ALL) p USING (area_code, date)
+WHERE f.date BETWEEN DATE '2024-10-24' AND DATE '2024-10-31'
+"""

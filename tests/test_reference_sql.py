@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from aircast.plans import archive, live, monitoring, panel
+from aircast.plans import archive, live, monitoring, panel, serving
 from tests.helpers import compare_with_sql
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (live.feed_units_truncate, live.FEED_UNITS_TRUNCATE_SQL),
     (live.feed_units_round, live.FEED_UNITS_ROUND_SQL),
     (live.pending_dates, live.PENDING_LOAD_DATES_SQL),
+    (serving.recent_week, live.RECENT_WEEK_PANEL_SQL),
     (panel.compact_dates, archive.PARSE_COMPACT_DATE_SQL),
 ]
 
