@@ -182,3 +182,15 @@ def test_per_area_fit_matches_numpy(spark, small):
             ours = x @ np.array(f["weights"]) + f["intercept"]
             want = xc @ w[:, h] + y[:, h].mean()
             assert np.allclose(ours, want, atol=1e-6)
+
+
+def test_pollution_table_live_wins_and_replays(spark, small, workdir):
+    stored = serving.pollution_daily_table(spark, small, workdir)
+    lazy = serving.pollution_daily(spark, small)
+    assert stored.exceptAll(lazy).count() == 0 and lazy.exceptAll(stored).count() == 0
+    live_days = {(r["area_code"], r["formula"], r["date"]): r["value"]
+                 for r in serving._live_daily(spark, small).collect()}
+    rows = {(r["area_code"], r["formula"], r["date"]): r for r in stored.collect()}
+    for key, value in live_days.items():
+        assert rows[key]["source"] == "live" and rows[key]["value"] == value
+    assert stored.groupBy("area_code", "formula", "date").count().where("count > 1").count() == 0
