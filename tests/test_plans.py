@@ -194,3 +194,17 @@ def test_pollution_table_live_wins_and_replays(spark, small, workdir):
     for key, value in live_days.items():
         assert rows[key]["source"] == "live" and rows[key]["value"] == value
     assert stored.groupBy("area_code", "formula", "date").count().where("count > 1").count() == 0
+
+
+def test_year_ago_lookup_uses_calendar_offsets(spark, small):
+    archive_rows = archive.archive_panel(spark, small)
+    current = archive_rows.where("date BETWEEN DATE '2023-09-01' AND DATE '2023-09-08'")
+    got = serving.year_ago_lookup(current, archive_rows).collect()
+    values = {(r["area_code"], r["date"]): r for r in archive_rows.collect()}
+    assert got
+    for row in got:
+        for p in ("o3", "no2"):
+            for name, k in serving.LOOKUP_OFFSETS:
+                src = values.get((row["area_code"], row["date"] - dt.timedelta(days=k)))
+                want = None if src is None else src[p]
+                assert row[f"{p}_{name}"] == want
