@@ -208,3 +208,13 @@ def test_year_ago_lookup_uses_calendar_offsets(spark, small):
                 src = values.get((row["area_code"], row["date"] - dt.timedelta(days=k)))
                 want = None if src is None else src[p]
                 assert row[f"{p}_{name}"] == want
+
+
+def test_weather_union_keeps_every_row(spark, small):
+    from aircast.plans import live
+    union = live.weather_union(spark, small)
+    n_archive = archive.weather_by_area(spark, small).count()
+    n_feed = live.feed_units(spark, small, "truncate").count()
+    counts = {r["source"]: r["count"] for r in union.groupBy("source").count().collect()}
+    assert counts == {"archive": n_archive, "feed": n_feed}
+    assert union.where("source = 'feed' AND weekday IS NOT NULL").count() == 0
