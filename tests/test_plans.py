@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -218,3 +219,15 @@ def test_weather_union_keeps_every_row(spark, small):
     counts = {r["source"]: r["count"] for r in union.groupBy("source").count().collect()}
     assert counts == {"archive": n_archive, "feed": n_feed}
     assert union.where("source = 'feed' AND weekday IS NOT NULL").count() == 0
+
+
+def test_daily_refresh_issues_three_days_per_series(spark, data_root, workdir):
+    as_of = dt.date(2024, 9, 15)
+    rows = serving.daily_refresh(spark, os.path.join(data_root, "sf0.01"), as_of, workdir).collect()
+    assert rows
+    per_series = {}
+    for r in rows:
+        assert r["date_predicted"] == as_of
+        per_series.setdefault((r["pollutant"], r["area_code"]), set()).add((r["date"] - as_of).days)
+        assert r["prediction_value"] is not None
+    assert all(h == {1, 2, 3} for h in per_series.values())
