@@ -251,3 +251,28 @@ def test_gap_fill_missing_report_and_decomposition_match_pandas(spark, small, pa
                 assert row["trend"] is None
             else:
                 assert row["trend"] == pytest.approx(trend[i], abs=1e-9)
+
+
+def test_cell_coercion_counts_match_python(spark, small):
+    files = pq.read_table(os.path.join(small, "export_files.parquet")).to_pydict()
+    want = {}
+    for path, content in zip(files["path"], files["content"]):
+        lines = [ln.rstrip("\r") for ln in content.decode("latin-1").split("\n")]
+        lines = [ln for ln in lines if ln]
+        n_st = len(lines[0].split(";")[4:])
+        counts = [0, 0, 0, 0]
+        for line in lines[10:-1]:
+            cells = line.split(";")
+            for k in range(n_st):
+                cell = cells[4 + k].strip(" ") if 4 + k < len(cells) else ""
+                counts[0] += 1
+                if cell == "":
+                    counts[2] += 1
+                elif DECIMAL.fullmatch(cell):
+                    counts[1] += 1
+                else:
+                    counts[3] += 1
+        want[path] = tuple(counts)
+    got = {r["path"]: (r["n_cells"], r["n_numeric"], r["n_blank"], r["n_junk"])
+           for r in archive.cell_coercion(spark, small).collect()}
+    assert got == want
