@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,49 +13,51 @@ from aircast.llm.storage import written
 _EDGE = "node long, root long"
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links one task holds by a link from each node to its smallest reachable one."""
-    parent: dict[int, int] = {}
+def _contract(both: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace the links one task holds by a link from each node to its smallest reachable one.
+
+    With ``both``, every link is also given the other way round.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent.setdefault(up, up)
+            return x
+
+        for batch in batches:
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, b = top(a), top(b)
+                parent[max(a, b)] = min(a, b)
+        nodes = [x for x in parent if top(x) != x]
+        roots = [top(x) for x in nodes]
+        if both:
+            nodes, roots = nodes + roots, roots + nodes
+        yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], names=["node", "root"])
+    return run
+
+
+def _gathered(links: DataFrame) -> DataFrame:
+    """One round: every node meets all its neighbours in one task, and they are linked to the smallest node there."""
+    return links.mapInArrow(_contract(True), _EDGE).repartition("node").mapInArrow(_contract(False), _EDGE)
 
-    def top(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent.setdefault(up, up)
-        return x
 
-    for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            a, b = top(a), top(b)
-            parent[max(a, b)] = min(a, b)
-    nodes = [x for x in parent if top(x) != x]
-    yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array([top(x) for x in nodes], pa.int64())],
-                          names=["node", "root"])
+def partial_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` after one round: nodes of one root are connected, but a component may have several roots."""
+    return written(_gathered(links).groupBy("node").agg(F.min("root").alias("root")), "components")
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the long pairs ``links`` that is not its component's smallest.
 
-    Each round contracts links within tasks, then points every node's larger
-    neighbours (large star) and its smaller ones (small star) at the smallest
-    node next to it.  The table never grows, and rounds grow with the
-    logarithm of the longest chain.
+    Rounds go on until nothing changes.  The table of links doesn't grow, and
+    the number of rounds follows the logarithm of the longest chain.
     """
-    a, b = links.columns[:2]
-    edges = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-             .where("node > root").distinct())
     before = None
     while True:
-        edges = edges.mapInArrow(_contract, _EDGE)
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("least"))
-        edges = both.where("root > node").join(least, "node").select(F.col("root").alias("node"),
-                                                                     F.col("least").alias("root"))
-        least = edges.groupBy("node").agg(F.min("root").alias("least"))
-        small = edges.join(least, "node")
-        edges = written(
-            small.select("node", F.col("least").alias("root"))
-            .unionByName(small.select(F.col("root").alias("node"), F.col("least").alias("root")))
-            .where("node > root").distinct(), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        links = written(_gathered(links).distinct(), "components")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges
+            return links
         before = now

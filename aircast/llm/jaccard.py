@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircast.llm.components import components
+from aircast.llm.components import components, partial_components
 from aircast.llm.storage import is_member, membership, written
 from aircast.llm.words import blocks, mix, shingles
 
@@ -38,10 +38,13 @@ COMMON = 4
 COUNT_AT_ONCE = 1 << 22
 #: Orders in which neighbours are taken, so that near copies meet several others.
 SHUFFLES = 4
+#: How far apart neighbours may be when components that one group fell into are joined.
+REACH = 4
 #: Cells of the per-document histogram that rules out most unlike pairs.
 CELLS = 64
 
 Batches = Iterator[pa.RecordBatch]
+_ENTRY = ["run", "id", "n", "position"]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -134,11 +137,17 @@ def _sorted_lists(batches: Batches) -> tuple[dict[str, np.ndarray], np.ndarray]
     return {c: v[order] for c, v in entries.items()}
 
 
-def _lists(batches: Batches) -> Batches:
-    first = next(batches, None)
-    if first is not None:
-        entries = _sorted_lists(_chain(first, batches))
-        yield pa.record_batch([pa.array(v) for v in entries.values()], names=list(entries))
+def _lists(share: Fraction) -> Callable[[Batches], Batches]:
+    """The index lists of two or more entries; then, without a size, pairs of neighbours in them."""
+    def run(batches: Batches) -> Batches:
+        first = next(batches, None)
+        if first is not None:
+            e = _sorted_lists(_chain(first, batches))
+            yield pa.record_batch([pa.array(e[c]) for c in _ENTRY], names=_ENTRY)
+            pairs = _neighbours(e, share, SHUFFLES, 1)
+            nothing = pa.nulls(pairs.num_rows, pa.int32())
+            yield pa.record_batch([pairs.column("b"), pairs.column("a"), nothing, nothing], names=_ENTRY)
+    return run
 
 
 def _chain(first: pa.RecordBatch, rest: Batches) -> Batches:
@@ -163,28 +172,36 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 
 
-def _neighbours(share: Fraction, orders: int) -> Callable[[Batches], Batches]:
-    """Pairs of entries next to each other in a list, as it is ordered and in one of ``orders`` shuffled orders.
+def _neighbours(e: dict[str, np.ndarray], share: Fraction, orders: int, reach: int) -> pa.RecordBatch:
+    """Pairs of entries up to ``reach`` places apart in a list, as it is ordered and in one of ``orders`` others.
 
     Where components are known, only pairs of different ones are returned.
     """
+    shuffle = mix(e["run"].view(np.uint64) % np.uint64(orders))
+    order = np.lexsort((mix(e["id"].view(np.uint64) + shuffle), e["run"]))
+    left, right = [], []
+    for k in range(1, reach + 1):
+        a = np.flatnonzero(e["run"][k:] == e["run"][:-k])
+        left += [a, order[a]]
+        right += [a + k, order[a + k]]
+    a, b = np.concatenate(left), np.concatenate(right)
+    near = _reachable(e, a, b, share)
+    if "root" in e:
+        near &= e["root"][a] != e["root"][b]
+    return _pairs(e["id"][a[near]], e["id"][b[near]])
+
+
+def _apart(share: Fraction) -> Callable[[Batches], Batches]:
+    """Pairs of near entries of one list whose documents are in different components."""
     def run(batches: Batches) -> Batches:
         first = next(batches, None)
         if first is not None:
-            e = _sorted_lists(_chain(first, batches))
-            a = np.flatnonzero(e["run"][1:] == e["run"][:-1])
-            shuffle = mix(e["run"].view(np.uint64) % np.uint64(orders))
-            order = np.lexsort((mix(e["id"].view(np.uint64) + shuffle), e["run"]))
-            a, b = np.concatenate([a, order[a]]), np.concatenate([a + 1, order[a + 1]])
-            near = _reachable(e, a, b, share)
-            if "root" in e:
-                near &= e["root"][a] != e["root"][b]
-            yield _pairs(e["id"][a[near]], e["id"][b[near]])
+            yield _neighbours(_sorted_lists(_chain(first, batches)), share, 1 << 32, REACH)
     return run
 
 
 def _across(share: Fraction) -> Callable[[Batches], Batches]:
-    """Pairs of entries of one list whose documents are in different components."""
+    """All pairs of entries of one list whose documents are in different components."""
     def run(batches: Batches) -> Batches:
         first = next(batches, None)
         if first is None:
@@ -272,23 +289,22 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5,
     profile = written(texts.mapInArrow(_profiles(width), "id long, n long, one long, two long, cells binary"),
                       "set-profiles")
     filled = profile.where("n > 0 and id is not null")
-    classes = filled.groupBy("n", "one", "two").agg(F.min("id").alias("first"))
-    firsts = written(classes.select(F.col("first").alias("id")).distinct(), "set-classes")
+    classes = written(filled.groupBy("n", "one", "two").agg(F.min(F.struct("id", "cells")).alias("first"))
+                      .select("n", "one", "two", "first.*"), "set-classes")
     known = texts.where("id is not null and text is not null")
-    wanted = send(membership(firsts, F.col("id")))
+    wanted = send(membership(classes, F.col("id")))
 
     repeats = known.mapInArrow(_repeats(width, wanted), "run long, times long")
     common = send(membership(repeats.groupBy("run").agg(F.sum("times").alias("times"))
                              .where(F.col("times") >= COMMON), F.col("run")))
     entry = "run long, id long, n int, position int"
-    lists = written(known.mapInArrow(_prefixes(width, share, wanted, common), entry)
-                    .repartition("run").mapInArrow(_lists, entry), "set-index")
-
-    sizes = filled.join(firsts, "id", "left_semi").select("id", "n", "cells").dropDuplicates(["id"])
+    index = written(known.mapInArrow(_prefixes(width, share, wanted, common), entry)
+                    .repartition("run").mapInArrow(_lists(share), entry), "set-index")
+    lists = index.where("n is not null")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
+            pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
                                             F.col("cells").alias(f"cells_{side}")), side)
         near = written(pairs.mapInArrow(_near(share), "a long, b long"), "set-pairs")
         asked = send(membership(near.select(F.explode(F.array("a", "b")).alias("id")), F.col("id")))
@@ -297,16 +313,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5,
             near = near.join(sets.select(F.col("id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
         return written(near.mapInArrow(_linked(share), "a long, b long"), "set-links")
 
-    links = confirmed(lists.repartition("run").mapInArrow(_neighbours(share, SHUFFLES), "a long, b long").distinct())
-    roots = components(links)
-    for step in (_neighbours(share, 1 << 32), _across(share)):
+    links = confirmed(index.where("n is null").select(F.col("id").alias("a"), F.col("run").alias("b")).distinct())
+    for step in (_apart(share), _across(share)):
+        roots = partial_components(links)
         labelled = (lists.join(roots.withColumnRenamed("node", "id"), "id", "left")
                     .select("run", "id", "n", "position", F.coalesce("root", "id").alias("root")))
-        more = confirmed(labelled.repartition("run").mapInArrow(step, "a long, b long").distinct())
-        roots = components(roots.toDF("a", "b").unionByName(more))
+        links = links.unionByName(
+            confirmed(labelled.repartition("run").mapInArrow(step, "a long, b long").distinct()))
+    roots = components(links)
 
-    groups = (classes.join(roots, F.col("first") == F.col("node"), "left")
-              .select("n", "one", "two", F.coalesce("root", "first").alias("component")))
+    groups = (classes.join(roots, F.col("id") == F.col("node"), "left")
+              .select("n", "one", "two", F.coalesce("root", "id").alias("component")))
     return (profile.join(groups, ["n", "one", "two"], "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNull(), None).otherwise(F.coalesce("component", "id")).alias("component_id")))
