@@ -1,10 +1,9 @@
 """Token ids in training order, in files that a trainer reads from front to back.
 
-Texts are tokenised and joined into sequences of equal length.  A keyed
-permutation of the numbers 0 to N - 1 gives every sequence its place in the
-training order, and each file holds the next fixed number of places.  The place
-says which file and which byte a sequence is at, so a run can stop at any step
-and go on from there.
+Texts are tokenised and joined into sequences of equal length.  Every sequence
+has a number, and a keyed permutation of all numbers gives the training order.
+Each file holds the next range of that order, one sequence after the other in
+equal strides, so a run can stop at any step and go on from there.
 """
 
 from __future__ import annotations
@@ -20,18 +19,21 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircast.llm.files import create
+from aircast.llm.storage import written
 from aircast.session import run_dir
 
 SEQUENCE = 2048
 PER_SHARD = 4096
 ROUNDS = 4
+#: Numbers are set aside by the byte, of which a token has about so many; it only sets the size of a file.
+BYTES_PER_TOKEN = 2
 KEY = 83
 #: Words kept with their tokens in each task; the table starts anew when it is full.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 #: How the vocabulary's byte-pair encoding splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,25 +107,21 @@ def _streams(batches: Batches, path: str) -> Iterator[tuple[int, bytes, int]]:
             yield doc, tokenizer.encode(text.as_py()), tokenizer.kind().itemsize
 
 
-def _count(path: str, sequence: int) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        tokens = sum(len(data) // width for _, data, width in _streams(batches, path))
-        yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([-(-tokens // sequence)])],
-                              names=["part", "sequences"])
-    return run
-
-
 def _cut(path: str, sequence: int, first: dict[int, int], total: int, key: int) -> Callable[[Batches], Batches]:
-    """The task's tokens in sequences, each with its place in the training order; the last one is filled up."""
+    """The task's tokens in sequences, each with its permuted number; the last one is filled up."""
     def run(batches: Batches) -> Batches:
-        at, open_, docs, size = first.get(TaskContext.get().partitionId(), 0), bytearray(), [], 0
+        part = TaskContext.get().partitionId()
+        at, end = first.get(part, 0), first.get(part + 1, total)
+        open_, docs, size = bytearray(), [], 0
         rows: list[tuple[int, bytes, list[int]]] = []
 
         def flushed() -> pa.RecordBatch:
-            slots = permuted(np.array([r[0] for r in rows], np.int64), total, key)
-            batch = pa.record_batch([pa.array(slots), pa.array([r[1] for r in rows], pa.binary()),
+            if rows[-1][0] >= end:
+                raise ValueError("a task got other rows than when they were counted; write docs to a table first")
+            order = permuted(np.array([r[0] for r in rows], np.int64), total, key)
+            batch = pa.record_batch([pa.array(order), pa.array([r[1] for r in rows], pa.binary()),
                                      pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
-                                    names=["slot", "tokens", "docs"])
+                                    names=["order", "tokens", "docs"])
             rows.clear()
             return batch
 
@@ -151,27 +149,29 @@ def _filled(data: bytes, size: int, width: int) -> bytes:
     return data + data[-width:] * ((size - len(data)) // width)
 
 
-def _write(folder: str, per_shard: int) -> Callable[[Batches], Batches]:
+def _write(folder: str, span: int) -> Callable[[Batches], Batches]:
+    """Write a task's sequences, which come in order, to one file for each ``span`` of the permuted numbers."""
     def run(batches: Batches) -> Batches:
-        file, shard, path = None, -1, ""
+        file, shard, path, at = None, -1, "", 0
         for batch in batches:
-            slots, data = batch.column("slot").to_numpy(), batch.column("tokens").to_pylist()
-            paths = []
-            for slot, tokens in zip(slots.tolist(), data):
-                if slot // per_shard != shard:
+            data = batch.column("tokens").to_pylist()
+            shards, paths, places = (batch.column("order").to_numpy() // span), [], []
+            for own, tokens in zip(shards.tolist(), data):
+                if own != shard:
                     if file:
                         file.close()
-                    shard = slot // per_shard
                     # A task that runs twice writes twice; the returned rows name the file that counts.
-                    path = f"{folder}/{shard:08d}-{uuid.uuid4().hex[:8]}.bin"
+                    shard, at, path = own, 0, f"{folder}/{own:08d}-{uuid.uuid4().hex[:8]}.bin"
                     file = create(path)
                 file.write(tokens)
                 paths.append(path)
+                places.append(at)
+                at += 1
             yield pa.record_batch(
-                [batch.column("slot"), pa.array(slots // per_shard), pa.array(paths, pa.string()),
-                 pa.array([slot % per_shard * len(x) for slot, x in zip(slots.tolist(), data)], pa.int64()),
+                [pa.array(shards), pa.array(places, pa.int64()), pa.array(paths, pa.string()),
+                 pa.array([k * len(x) for k, x in zip(places, data)], pa.int64()),
                  pa.array([zlib.crc32(x) for x in data], pa.int64()), batch.column("docs")],
-                names=["slot", "shard", "file", "offset", "crc32", "doc_ids"])
+                names=["shard", "place", "file", "offset", "crc32", "doc_ids"])
         if file:
             file.close()
     return run
@@ -186,24 +186,31 @@ def write_shards(docs: DataFrame, vocabulary: str | None = None, id_column: str
     default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     Each text is followed by the first id past the vocabulary; a task's last
     sequence is filled up with it.  Returns a row a sequence: ``slot`` (place in
-    the training order), ``shard``, ``file``, ``offset`` (slot modulo
-    ``per_shard``, times the length in bytes), ``crc32`` and ``doc_ids`` of the
-    documents in it.  Null texts are left out, an empty one has just its end;
-    other columns are ignored.
-
-    Sequences are numbered by task, from a first pass that counts them, so
-    ``docs`` must give tasks the same rows again, as a table of files does.
+    the training order, from 0), ``shard``, ``file``, ``offset`` (bytes),
+    ``crc32`` and ``doc_ids`` of the documents in it.  A file holds about
+    ``per_shard`` sequences.  Null texts are left out, an empty one has just its
+    end; other columns are ignored.
+
+    A text has no more tokens than bytes, so a sum of text lengths sets aside
+    numbers for each task and every text is tokenised once.  ``docs`` must give
+    tasks the same rows again, as a table of files does.
     """
     folder = folder or run_dir(docs.sparkSession, "token-shards")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"),
                                                               F.col(text_column).alias("text"))
-    counts = sorted(texts.mapInArrow(_count(path, sequence), "part long, sequences long").collect())
+    sizes = dict(texts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text") + 1)).collect())
     first, total = {}, 0
-    for part, sequences in counts:
-        first[part], total = total, total + sequences
-    shards = max(1, -(-total // per_shard))
-    return (texts.mapInArrow(_cut(path, sequence, first, total, key), "slot long, tokens binary, docs array<long>")
-            .repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
-            .mapInArrow(_write(folder, per_shard), "slot long, shard long, file string, offset long, crc32 long, "
-                        "doc_ids array<long>"))
+    for part in range(max(sizes, default=-1) + 1):
+        first[part], total = total, total - (-sizes.get(part, 0) // sequence)
+    span = BYTES_PER_TOKEN * per_shard
+    order = F.floor(F.col("order") / span).cast("int")
+    rows = written(texts.mapInArrow(_cut(path, sequence, first, total, key), "order long, tokens binary, docs array<long>")
+                   .repartitionById(max(1, -(-total // span)), order).sortWithinPartitions("order")
+                   .mapInArrow(_write(folder, span), "shard long, place long, file string, offset long, crc32 long, "
+                               "doc_ids array<long>"), "token-sequences")
+    # One row a file: where its range of the training order starts.
+    starts = (rows.groupBy("shard").agg(F.count("*").alias("n"))
+              .select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("start")))
+    return rows.join(starts, "shard").select((F.col("start") + F.col("place")).alias("slot"), "shard", "file", "offset",
+                                             "crc32", "doc_ids")
