@@ -41,7 +41,7 @@ SHUFFLES = 4
 #: How far apart neighbours may be when components that one group fell into are joined.
 REACH = 4
 #: Cells of the per-document histogram that rules out most unlike pairs.
-CELLS = 64
+CELLS = 128
 
 Batches = Iterator[pa.RecordBatch]
 _ENTRY = ["run", "id", "n", "position"]
@@ -314,8 +314,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5,
         return written(near.mapInArrow(_linked(share), "a long, b long"), "set-links")
 
     links = confirmed(index.where("n is null").select(F.col("id").alias("a"), F.col("run").alias("b")).distinct())
-    for step in (_apart(share), _across(share)):
-        roots = partial_components(links)
+    for label, step in ((partial_components, _apart(share)), (components, _across(share))):
+        roots = label(links)
         labelled = (lists.join(roots.withColumnRenamed("node", "id"), "id", "left")
                     .select("run", "id", "n", "position", F.coalesce("root", "id").alias("root")))
         links = links.unionByName(
