@@ -104,6 +104,7 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     kind = "vector long, times long, sums binary"
     rows = (texts.mapInArrow(_neighbour_sums, kind).repartition("vector").mapInArrow(_totals, kind).toPandas())
     out = np.zeros((VECTORS, SIZE + 1), np.float32)
+    out[:, SIZE] = 1  # tokens met later for the first time are as rare as can be
     if len(rows):
         sums = np.frombuffer(b"".join(rows["sums"]), np.int64).reshape(-1, SIZE).astype(np.float64)
         out[rows["vector"], :SIZE] = sums / np.maximum(np.sqrt((sums ** 2).sum(1, keepdims=True)), 1e-12)
