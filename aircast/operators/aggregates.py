@@ -129,6 +129,12 @@ def summary_stats(df: DataFrame, keys="area_code", cols: Sequence[str] = ()) ->
     return _stack(wide, k, cols, ("n", "stddev", "variance", "min", "max"))
 
 
+def _varies(x, other):
+    """Whether ``x`` takes two values where ``other`` is present; sums of squares of a constant can round above 0."""
+    paired = F.when(other.isNotNull(), x)
+    return F.min(paired) < F.max(paired)
+
+
 def correlation_matrix(df: DataFrame, keys="area_code", cols: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
@@ -143,16 +149,18 @@ def correlation_matrix(df: DataFrame, keys="area_code", cols: Sequence[str] = ()
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
         tag = f"{a}__{b}"
         aggs += [F.regr_count(y, x).alias(f"{tag}__n"), F.regr_sxy(y, x).alias(f"{tag}__sxy"),
-                 F.regr_sxx(y, x).alias(f"{tag}__sxx"), F.regr_syy(y, x).alias(f"{tag}__syy")]
+                 F.regr_sxx(y, x).alias(f"{tag}__sxx"), F.regr_syy(y, x).alias(f"{tag}__syy"),
+                 (_varies(x, y) & _varies(y, x)).alias(f"{tag}__varies")]
     wide = df.groupBy(*k).agg(*aggs)
     entries = []
     for a, b in pairs:
         tag = f"{a}__{b}"
         n, sxy, sxx, syy = (F.col(f"{tag}__{f}") for f in ("n", "sxy", "sxx", "syy"))
+        varies = F.col(f"{tag}__varies")
         if a == b:
-            r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
+            r = F.when((n >= 2) & varies, F.lit(1.0))
         else:
-            r = F.when(n >= 2, F.try_divide(sxy, F.sqrt(sxx * syy)))
+            r = F.when((n >= 2) & varies, F.try_divide(sxy, F.sqrt(sxx * syy)))
         for first, second in ((a, b), (b, a)) if a != b else ((a, b),):
             entries.append(F.struct(F.lit(first).alias("column_a"), F.lit(second).alias("column_b"),
                                     r.alias("r"), n.cast("bigint").alias("n_pairs")))

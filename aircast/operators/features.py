@@ -108,9 +108,10 @@ def build_training_set(panel: DataFrame, keys: Sequence[str] = ("area_code",), d
         F.transform("y", lambda v, i: F.struct(F.lit("target").alias("kind"), i.alias("position"),
                                                v.alias("v"))))))
     stats = (long.groupBy(*k, "target", "kind", "position")
-             .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("_sd"))
+             .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("_sd"),
+                  (F.min("v") == F.max("v")).alias("_constant"))
              .select(*k, "target", "kind", "position", "mean",
-                     F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("scale")))
+                     F.when(F.col("_constant"), F.lit(1.0)).otherwise(F.col("_sd")).alias("scale")))
 
     fs = feature_scalers(stats, k)
     ts_ = target_scalers(stats, k)

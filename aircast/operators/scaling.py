@@ -37,10 +37,8 @@ def standard_scale(df: DataFrame, keys, cols: Sequence[str], fit_on=None) -> tup
     k = _keys(keys)
     base = df.where(fit_on) if fit_on is not None else df
     stats = base.groupBy(*k).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                                 *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    for c in cols:
-        stats = stats.withColumn(f"_s_{c}", F.when(F.col(f"_s_{c}") == 0, F.lit(1.0))
-                                 .otherwise(F.col(f"_s_{c}")))
+                                 *[F.when(F.min(c) == F.max(c), F.lit(1.0)).otherwise(F.stddev_pop(c)).alias(f"_s_{c}")
+                                   for c in cols])
     joined = df.join(stats, k)
     scaled = joined.withColumns({c: (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}") for c in cols})
     return scaled.drop(*[c for c in scaled.columns if c.startswith("_m_") or c.startswith("_s_")]), stats

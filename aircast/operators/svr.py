@@ -38,12 +38,13 @@ def _long(rows: DataFrame) -> DataFrame:
 
 
 def fit_linear_svr(rows: DataFrame, start: DataFrame, c: float = 1.0, epsilon: float = 0.1,
-                   max_iter: int = 60, tol: float = 1e-5, floor: float = 1e-6):
+                   max_iter: int = 500, tol: float = 1e-5, floor: float = 1e-6):
     """Fit one model per (target, horizon) starting from ``start`` weights.
 
     ``rows`` are train rows (target, features, targets); ``start`` has
     (target, horizon, intercept, weights), e.g. the least-squares fit.
-    Returns (weights DataFrame, objective history per group).
+    Returns (weights DataFrame, objective history per group).  Raises an error
+    if the objective still falls by more than ``tol`` after ``max_iter`` steps.
     """
     spark = rows.sparkSession
     long = _long(rows).persist()
@@ -78,6 +79,8 @@ def fit_linear_svr(rows: DataFrame, start: DataFrame, c: float = 1.0, epsilon: f
             d = 1 + p + int(row["h"])
             b, w = _ridge_from_r(np.asarray(row["r"]).reshape(d, d), p)
             current[(row["target"], row["horizon"])] = (b, w)
+    else:
+        raise RuntimeError(f"the regression has not converged to {tol} after {max_iter} steps")
     long.unpersist()
     weights = spark.createDataFrame(
         [(t, h, float(b), w.tolist()) for (t, h), (b, w) in current.items()], schema)

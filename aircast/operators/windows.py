@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from aircast.functions.scalars import day_name
 
@@ -92,25 +94,27 @@ def day_over_day(df: DataFrame, keys, date: str, cols: Sequence[str]) -> DataFra
                        .alias(f"{c}_change") for c in cols])
 
 
-def exp_moving_average(df: DataFrame, keys, date: str, cols: Sequence[str], span: int = 7,
-                       horizon_rows: int = 128) -> DataFrame:
+def exp_moving_average(df: DataFrame, keys, date: str, cols: Sequence[str], span: int = 7) -> DataFrame:
     """EMA with ``alpha = 2 / (span + 1)`` seeded with the first non-null value.
 
-    Evaluated over a bounded frame of ``horizon_rows`` rows: the weight left
-    on anything older is ``(1 - alpha) ** horizon_rows`` (about 1e-16 for
-    span 7), below double precision, so the result equals the unbounded
-    recursion while every frame stays fixed-size.  Nulls (leading gaps of
-    a forward-filled series) are skipped, so a series starts at its first value.
+    The recursion runs over each series from its first row; one series is
+    bounded by the calendar, so it fits in a task.  Nulls are skipped and stay
+    null, and NaN counts as null.
     """
-    alpha = 2.0 / (span + 1)
-    frame = series_window(keys, date).rowsBetween(1 - horizon_rows, 0)
-    out = []
-    for c in cols:
-        hist = F.collect_list(c).over(frame)
-        ema = F.aggregate(F.slice(hist, 2, horizon_rows), F.element_at(hist, 1),
-                          lambda acc, x: F.lit(alpha) * x + F.lit(1 - alpha) * acc)
-        out.append(F.when(F.col(c).isNotNull(), ema).alias(f"{c}_ema_{span}"))
-    return df.select(*_keys(keys), date, *out)
+    k = _keys(keys)
+    names = [f"{c}_ema_{span}" for c in cols]
+
+    def smooth(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(date)
+        for c, name in zip(cols, names):
+            value = part[c].astype("float64")
+            part[name] = value.ewm(span=span, adjust=False, ignore_na=True).mean().where(value.notna())
+        return part[[*k, date, *names]]
+
+    source = df.select(*k, date, *[F.col(c).cast("double").alias(c) for c in cols])
+    schema = StructType([*source.select(*k, date).schema, *[StructField(n, DoubleType()) for n in names]])
+    smoothed = source.groupBy(*k).applyInPandas(smooth, schema)
+    return smoothed.withColumns({n: F.nanvl(n, F.lit(None).cast("double")) for n in names})
 
 
 def chronological_split(df: DataFrame, keys, date: str, val: int = 365, test: int = 365,

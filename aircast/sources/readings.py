@@ -42,18 +42,19 @@ def page_rows(pages: DataFrame) -> DataFrame:
     """One row per reported value of successful pages, duplicates and signs kept.
 
     ``value`` is parsed as a variant so a JSON number, a quoted number and
-    anything else can be told apart.  ``raw_text`` is the value rendered as
-    JSON text.
+    anything else can be told apart.  ``raw_text`` is the value's JSON text; a
+    variant drops trailing zeros, so that of a number is read as it stands.
     """
     schema = ("struct<data: array<struct<station_number: string, formula: string, "
               "timestamp_measured: string, value: variant>>>")
     parsed = (pages.where(F.col("http_status") == 200)
               .select("page_id", "station_code", "formula", "window_end", "fetched_at",
-                      F.from_json("body", schema)["data"].alias("data"))
+                      F.from_json("body", schema)["data"].alias("data"),
+                      F.from_json("body", "struct<data: array<struct<value: string>>>")["data"]["value"].alias("texts"))
               .where(F.col("data").isNotNull()))
     rows = parsed.select("page_id", F.col("station_code").alias("page_station"),
                          F.col("formula").alias("page_formula"), "window_end", "fetched_at",
-                         F.posexplode("data").alias("ordinal", "e"))
+                         "texts", F.posexplode("data").alias("ordinal", "e"))
     v = F.col("e.value")
     kind = F.schema_of_variant(v)
     as_text = F.try_variant_get(v, "$", "string")
@@ -65,7 +66,8 @@ def page_rows(pages: DataFrame) -> DataFrame:
         F.col("e.station_number").alias("station_code"), F.col("e.formula").alias("formula"),
         F.trim(F.col("e.timestamp_measured")).try_cast("timestamp").alias("measured_at"),
         value.alias("value"),
-        F.coalesce(F.to_json(v), F.lit("null")).alias("raw_text"))
+        F.when(value.isNotNull() & (kind != "STRING"), F.element_at("texts", F.col("ordinal") + 1))
+        .otherwise(F.coalesce(F.to_json(v), F.lit("null"))).alias("raw_text"))
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
