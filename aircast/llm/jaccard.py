@@ -39,9 +39,11 @@ COUNT_AT_ONCE = 1 << 22
 #: Orders in which neighbours are taken, so that near copies meet several others.
 SHUFFLES = 4
 #: How far apart neighbours may be when components that one group fell into are joined.
-REACH = 4
-#: Cells of the per-document histogram that rules out most unlike pairs.
+REACH = 16
+#: Fewest cells of the per-document histogram that rules out most unlike pairs.
 CELLS = 128
+#: Runs a cell of a longer document's histogram holds at most on average.
+RUNS_A_CELL = 4
 
 Batches = Iterator[pa.RecordBatch]
 _ENTRY = ["run", "id", "n", "position"]
@@ -51,20 +53,33 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def _histogram(own: np.ndarray) -> bytes:
+    """How many of the runs fall in each cell, up to 255; the number of cells is a power of two and follows the set's size."""
+    cells = max(CELLS, 1 << (len(own) // RUNS_A_CELL).bit_length())
+    counts = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _difference(x: np.ndarray, y: np.ndarray) -> int:
+    """At most the number of runs in one of two sets only, from their histograms."""
+    x, y = x.astype(np.int64), y.astype(np.int64)
+    cells = min(len(x), len(y))
+    x, y = (np.minimum(v.reshape(-1, cells).sum(0), 255) for v in (x, y))
+    return int(np.abs(x - y).sum())
+
+
 def _profiles(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             rows = batch.num_rows
-            n, cells = np.zeros(rows, np.int64), np.zeros((rows, CELLS), np.uint8)
+            n, cells = np.zeros(rows, np.int64), [b""] * rows
             one, two = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
             for block in blocks(batch.column(1)):
                 for i, own in enumerate(shingles(block, width), block.first):
                     n[i], one[i], two[i] = len(own), own.sum(), mix(own ^ np.uint64(CELLS)).sum()
-                    cells[i] = np.minimum(np.bincount((own & np.uint64(CELLS - 1)).astype(np.int64),
-                                                      minlength=CELLS), 255)
-            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), rows, [None, pa.py_buffer(cells)])
+                    cells[i] = _histogram(own)
             yield pa.record_batch([batch.column(0), pa.array(n), _signed(one), _signed(two),
-                                   packed.cast(pa.binary())], names=["id", "n", "one", "two", "cells"])
+                                   pa.array(cells, pa.binary())], names=["id", "n", "one", "two", "cells"])
     return run
 
 
@@ -238,10 +253,10 @@ def _near(share: Fraction) -> Callable[[Batches], Batches]:
     """Keep pairs whose histograms differ by no more than two similar sets can."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-                    for c in ("cells_a", "cells_b"))
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            apart = np.abs(x - y).sum(1, dtype=np.int64)
+            apart = np.fromiter((_difference(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                                 for x, y in zip(batch.column("cells_a"), batch.column("cells_b"))),
+                                np.int64, batch.num_rows)
             keep = apart * (share.denominator + share.numerator) <= total * (share.denominator - share.numerator)
             yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep))
     return run
