@@ -79,7 +79,12 @@ def recent_week_from(feed_units: DataFrame, daily: DataFrame, as_of: dt.date) ->
 
     Pollution is attached by date (left join), never by row position.
     """
-    window = F.col("date").between(F.date_sub(F.lit(as_of), 7), F.lit(as_of))
+    return daily_panel(feed_units, daily, as_of - dt.timedelta(days=7), as_of)
+
+
+def daily_panel(feed_units: DataFrame, daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Feed weather from ``first`` to ``last`` with each day's pollution, where there is any."""
+    window = F.col("date").between(F.lit(first), F.lit(last))
     wx = feed_units.where(window)
     pol = _pivot(daily.where(window))
     return (wx.join(pol, ["area_code", "date"], "left")
@@ -127,15 +132,20 @@ def last_year_lookup(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 
 # --- serving features ----------------------------------------------------------------------
 
-def serving_rows(recent: DataFrame, lookup: DataFrame, as_of: dt.date,
+def serving_rows(recent: DataFrame, lookup: DataFrame, as_of: dt.date | list[dt.date],
                  targets=POLLUTANTS) -> DataFrame:
-    """Unscaled feature arrays of ``as_of`` per area and target, complete rows only."""
+    """Unscaled feature arrays of ``as_of``, a day or several, per area and target; complete rows only.
+
+    A row counts as complete only if ``recent`` has all seven days before it.
+    """
+    days = as_of if isinstance(as_of, list) else [as_of]
     k = ["area_code"]
     lag_cols = list(dict.fromkeys(c for t in targets for c in spec_for(t).lag_columns))
     wide = recent.select(*k, "date", *PANEL_NUMERIC, *cyclical_columns(F.col("date")),
                          *win.lag_columns(k, "date", lag_cols, 7),
-                         *win.moving_average_columns(k, "date", lag_cols, 7))
-    day = wide.where(F.col("date") == F.lit(as_of)).join(lookup, ["area_code", "date"], "left")
+                         *win.moving_average_columns(k, "date", lag_cols, 7),
+                         F.lag("date", 7).over(win.series_window(k, "date")).alias("_week_ago"))
+    day = wide.where(F.col("date").isin(days) & (F.col("_week_ago") == F.date_sub("date", 7))).join(lookup, ["area_code", "date"], "left")
     out = None
     for t in targets:
         names = spec_for(t).feature_names()
@@ -168,8 +178,8 @@ def serving_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 
 # --- daily refresh -------------------------------------------------------------------------
 
-def forecast_batch(features: DataFrame, run: LinearRun, as_of: dt.date) -> DataFrame:
-    """Unscaled forecasts for horizons 1..3 issued on ``as_of``; negatives are kept."""
+def forecast_batch(features: DataFrame, run: LinearRun) -> DataFrame:
+    """Unscaled forecasts for horizons 1..3, issued on the date of each feature row; negatives are kept."""
     w = F.broadcast(run.weights.select("target", "horizon", "intercept", "weights"))
     pred = features.join(w, "target").withColumn(
         "pred_scaled", F.col("intercept") + dot(F.col("features"), F.col("weights")))
@@ -178,8 +188,8 @@ def forecast_batch(features: DataFrame, run: LinearRun, as_of: dt.date) -> DataF
     value = (F.col("pred_scaled") * F.element_at("y_scale", F.col("horizon"))
              + F.element_at("y_mean", F.col("horizon")))
     return pred.select(F.col("target").alias("pollutant"), "area_code",
-                       F.lit(as_of).alias("date_predicted"),
-                       F.date_add(F.lit(as_of), F.col("horizon")).alias("date"),
+                       F.col("date").alias("date_predicted"),
+                       F.date_add("date", F.col("horizon")).alias("date"),
                        value.alias("prediction_value"))
 
 
@@ -195,7 +205,7 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     live.feed_weather_table(spark, root, out_dir)
     pollution_daily_table(spark, root, out_dir)
     run = LinearRun(spark, root)
-    batch = forecast_batch(serving_features(spark, root, as_of, run), run, as_of)
+    batch = forecast_batch(serving_features(spark, root, as_of, run), run)
     history_path = os.path.join(out_dir, "forecast_history")
     write_table(monitoring.forecast_history(spark, root), history_path, partition_by=["date_predicted"])
     issued_at = dt.datetime.combine(as_of, dt.time(9, 0))

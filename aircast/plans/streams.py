@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aircast.plans import live, serving
 from aircast.plans.training import LinearRun
-from aircast.session import run_dir
+from aircast.session import materialize, run_dir
 from aircast.streaming.jobs import (ForecastIssuer, ReadingsTables, landed_schema, landed_stream,
                                    run_available, stream_readings, stream_weather)
 
@@ -41,22 +41,22 @@ def weather_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def forecast_issue(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Stream readings; after each batch issue the newest complete day's forecasts.
+    """Stream readings; after each batch issue the forecasts of every day that it completed or changed.
 
-    The pooled linear model and the weather tables are prepared once; each
-    batch updates the daily pollution table and issues forecasts for the
-    day before the latest day it touched.
+    The pooled linear model and the year-ago panel are prepared once; each
+    batch updates the daily pollution table that the features are built from.
     """
     out_dir = out_dir or run_dir(spark, "stream-forecasts")
     run = LinearRun(spark, root)
     feed = live.feed_units(spark, root, "truncate")
-    year_ago = serving.last_year_panel(spark, root)
-
-    def issue(spark_: SparkSession, daily: DataFrame, as_of: dt.date) -> DataFrame:
-        recent = serving.recent_week_from(feed, daily, as_of)
-        lookup = serving.year_ago_lookup(recent, year_ago)
-        feats = serving.scale_rows(serving.serving_rows(recent, lookup, as_of), run.stats)
-        return serving.forecast_batch(feats, run, as_of).select(
+    year_ago = materialize(serving.last_year_panel(spark, root))
+
+    def issue(spark_: SparkSession, daily: DataFrame, days: list[dt.date]) -> DataFrame:
+        week = dt.timedelta(days=ForecastIssuer.HISTORY)
+        recent = serving.daily_panel(feed, daily, days[0] - week, days[-1])
+        lookup = serving.year_ago_lookup(recent.where(F.col("date").isin(days)), year_ago)
+        feats = serving.scale_rows(serving.serving_rows(recent, lookup, days), run.stats)
+        return serving.forecast_batch(feats, run).select(
             "pollutant", "area_code", "date", "prediction_value",
             F.lit("linear").alias("model"), "date_predicted")
 

@@ -2,8 +2,11 @@
 
 Parquet has no transactions, so upserts stage the merged partitions in a
 fresh folder first and only then overwrite the touched partitions of the
-target (dynamic partition overwrite).  Replaying a batch gives the same
-table because every merge is an order-independent "latest wins" rule.
+target (dynamic partition overwrite).  That step deletes old partitions
+before it moves the new ones in, so a staged merge is marked as ready first
+and the next merge finishes one that a crash left half done.  Replaying a
+batch gives the same table because every merge is an order-independent
+"latest wins" rule.
 """
 
 from __future__ import annotations
@@ -34,17 +37,48 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return fs.exists(hpath)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, hpath = _located(spark, os.path.join(folder, name))
+    fs.create(hpath, True).close()
+
+
+def _staging_prefix(path: str) -> str:
+    folder, name = os.path.split(path.rstrip("/"))
+    return os.path.join(folder, f"_staging-{name}-")
+
+
+def _replace_partitions(spark: SparkSession, path: str, staging: str, partition_col: str) -> None:
+    """Overwrite the partitions that ``staging`` holds; large ones are split over several tasks by size."""
+    (spark.read.parquet(staging).hint("rebalance", partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def finish_merges(spark: SparkSession, path: str, partition_col: str) -> int:
+    """Apply merges of this table that were staged whole but may not have reached it; returns how many.
+
+    Their staging folders belong to an earlier run, so they are marked as
+    applied and left in place.
+    """
+    fs, pattern = _located(spark, _staging_prefix(path) + "*")
+    waiting = [str(s.getPath()) for s in fs.globStatus(pattern) or []]
+    waiting = [s for s in waiting if table_exists(spark, os.path.join(s, "_ready"))
+               and not table_exists(spark, os.path.join(s, "_applied"))]
+    for staging in waiting:
+        _replace_partitions(spark, path, staging, partition_col)
+        _mark(spark, staging, "_applied")
+    return len(waiting)
 
 
 def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, partition_col: str,
@@ -55,8 +89,10 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, partition
     and the batch (told apart by a boolean ``_incoming`` column) into the
     new content of those partitions.  The result is
     staged in a fresh folder before the target's partitions are replaced,
-    and the staging folder (created here) is removed afterwards.
+    and the staging folder (created here) is removed afterwards.  One job at
+    a time may merge into a table.
     """
+    finish_merges(spark, path, partition_col)
     incoming = batch.withColumn("_incoming", F.lit(True))
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
@@ -69,12 +105,14 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, partition
     merged = merge(combined)
     if "_incoming" in merged.columns:
         merged = merged.drop("_incoming")
-    staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).repartition(partition_col)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    _remove_own_folder(spark, staging)
+    staging = _staging_prefix(path) + uuid.uuid4().hex
+    merged.write.parquet(staging)
+    _mark(spark, staging, "_ready")
+    _replace_partitions(spark, path, staging, partition_col)
+    # The mark goes first: a folder that is only partly removed must not be applied again.
+    for made in (os.path.join(staging, "_ready"), staging):
+        fs, hpath = _located(spark, made)
+        fs.delete(hpath, True)
     return spark.read.parquet(path)
 
 

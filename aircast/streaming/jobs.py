@@ -59,17 +59,17 @@ class ReadingsTables:
         self.daily = os.path.join(out_dir, "daily_pooled")
         self.cutoff_hours = cutoff_hours
 
-    def apply(self, batch: DataFrame, epoch: int | None = None) -> dt.date | None:
-        """Merge one batch; returns the latest day it touched (None when empty)."""
+    def apply(self, batch: DataFrame, epoch: int | None = None) -> list[dt.date]:
+        """Merge one batch; returns the days it touched, in order."""
         spark = batch.sparkSession
         rows = (rd.normalized_readings(batch)
                 .select("area_code", *HOURLY_KEY, "value", "received_at", "reading_id",
                         F.array("reading_id").alias("reading_ids"),
                         offset_day(F.col("measured_at"), self.cutoff_hours).alias("day")))
         if rows.isEmpty():
-            return None
+            return []
         rows = rows.persist()
-        latest_day = rows.agg(F.max("day")).first()[0]
+        days = sorted(r["day"] for r in rows.select("day").distinct().where("day is not null").collect())
         merge_partitions(spark, self.hourly, rows, "day", _hourly_merge)
         touched = spark.read.parquet(self.hourly).join(rows.select("day").distinct(), "day",
                                                        "left_semi")
@@ -77,7 +77,13 @@ class ReadingsTables:
                  .agg(F.avg("value").alias("value"), F.count("value").alias("n_readings")))
         merge_partitions(spark, self.daily, daily, "day", lambda df: df.where("_incoming"))
         rows.unpersist()
-        return latest_day
+        return days
+
+    def newest_day(self, spark: SparkSession) -> dt.date | None:
+        """The latest day with readings so far, which may still be going on."""
+        if not table_exists(spark, self.daily):
+            return None
+        return spark.read.parquet(self.daily).agg(F.max("day")).first()[0]
 
     def latest(self, spark: SparkSession) -> DataFrame:
         return (spark.read.parquet(self.hourly)
@@ -155,32 +161,48 @@ def stream_weather(spark: SparkSession, folder: str, out_dir: str,
 # --- forecasts ------------------------------------------------------------------------------
 
 class ForecastIssuer:
-    """After each readings batch, issue forecasts for the newest day with complete inputs.
-
-    ``issue(spark, daily, as_of)`` builds the forecast rows for one issue
-    day from the current daily table; the batch replaces whatever was stored
-    for that issue day, series and pollutant, so replays leave the table
-    unchanged.
+    """After each readings batch, issue the forecasts of every day whose inputs it completed or changed.
+
+    A day is over once a later one has readings.  Its forecasts use its own
+    and the seven days before, so a late delivery issues up to eight days
+    anew, and the stored forecasts don't depend on how readings were split
+    into batches.  ``issue(spark, daily, days)`` builds the rows of all these
+    days at once from the current daily table.  They replace what was stored
+    for the same issue day, series and pollutant; a day that a correction
+    leaves without complete inputs keeps the forecasts it had.
     """
 
+    #: Days before the issue day that its forecasts use.
+    HISTORY = 7
+
     def __init__(self, out_dir: str, readings: ReadingsTables,
-                 issue: Callable[[SparkSession, DataFrame, dt.date], DataFrame]):
+                 issue: Callable[[SparkSession, DataFrame, list[dt.date]], DataFrame]):
         self.readings = readings
         self.forecasts = os.path.join(out_dir, "forecasts")
         self.issue = issue
 
     def apply(self, batch: DataFrame, epoch: int | None = None) -> None:
         spark = batch.sparkSession
-        latest_day = self.readings.apply(batch, epoch)
-        if latest_day is None:
+        touched = self.readings.apply(batch, epoch)
+        if not touched:
             return
-        daily = self.readings.daily_means(spark)
-        as_of = latest_day - dt.timedelta(days=1)
-        rows = self.issue(spark, daily, as_of)
-        if rows.isEmpty():
+        newest = self.readings.newest_day(spark)
+        # The day before the first touched one may have been waiting for a later day to begin.
+        waiting = self._waiting(spark, touched[0])
+        days = sorted({day + dt.timedelta(days=k) for day in [*waiting, *touched] for k in range(self.HISTORY + 1)})
+        days = [day for day in days if day < newest]
+        if not days:
             return
+        rows = self.issue(spark, self.readings.daily_means(spark), days).persist()
         merge_partitions(spark, self.forecasts, rows, "date_predicted",
                          incoming_replaces(["pollutant", "area_code", "date_predicted"]))
+        rows.unpersist()
+
+    def _waiting(self, spark: SparkSession, before: dt.date) -> list[dt.date]:
+        """The last day with readings before ``before``."""
+        day = (spark.read.parquet(self.readings.daily).where(F.col("day") < F.lit(before))
+               .agg(F.max("day")).first()[0])
+        return [day] if day else []
 
     def issued(self, spark: SparkSession) -> DataFrame | None:
         return spark.read.parquet(self.forecasts) if table_exists(spark, self.forecasts) else None
