@@ -21,7 +21,7 @@ from aircast.operators.features import feature_scalers, target_scalers
 from aircast.operators.linalg import dot
 from aircast.plans import archive, live, monitoring
 from aircast.plans.training import LinearRun
-from aircast.session import read_table, run_dir
+from aircast.session import materialize, read_table, run_dir
 from aircast.sources.sinks import incoming_replaces, latest_wins, merge_partitions, write_table
 from aircast.spec import PANEL_NUMERIC, POLLUTANTS, WEATHER_COLUMNS, spec_for
 
@@ -50,15 +50,14 @@ def pollution_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pollution_daily_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the archive side, apply the live batch twice (touched months only), read back."""
+    """Write the archive side, apply the live batch (touched months only), read back."""
     out_dir = out_dir or run_dir(spark, "pollution-daily")
     path = os.path.join(out_dir, "pollution_daily")
     month = F.date_format("date", "yyyy-MM").alias("month")
     write_table(_archive_daily(spark, root).select("*", month), path, partition_by=["month"])
     live_rows = _live_daily(spark, root).select("*", month)
     merge = latest_wins(["area_code", "formula", "date"], ["_incoming"])
-    for _ in range(2):
-        merge_partitions(spark, path, live_rows, "month", merge)
+    merge_partitions(spark, path, live_rows, "month", merge)
     return spark.read.parquet(path).select("area_code", "formula", "date", "value", "source")
 
 
@@ -205,7 +204,7 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     live.feed_weather_table(spark, root, out_dir)
     pollution_daily_table(spark, root, out_dir)
     run = LinearRun(spark, root)
-    batch = forecast_batch(serving_features(spark, root, as_of, run), run)
+    batch = materialize(forecast_batch(serving_features(spark, root, as_of, run), run))
     history_path = os.path.join(out_dir, "forecast_history")
     write_table(monitoring.forecast_history(spark, root), history_path, partition_by=["date_predicted"])
     issued_at = dt.datetime.combine(as_of, dt.time(9, 0))
@@ -213,8 +212,7 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                           F.lit("linear").alias("model"),
                           F.lit(issued_at).cast("timestamp").alias("written_at"), "date_predicted")
     merge = incoming_replaces(["pollutant", "area_code", "date_predicted"])
-    for _ in range(2):
-        merge_partitions(spark, history_path, stored, "date_predicted", merge)
+    merge_partitions(spark, history_path, stored, "date_predicted", merge)
     return (spark.read.parquet(history_path).where(F.col("date_predicted") == F.lit(as_of))
             .join(batch.select("pollutant", "area_code").distinct(), ["pollutant", "area_code"],
                   "left_semi")
