@@ -27,8 +27,12 @@ def classify(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def check_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
-    return apply_rules(docs, read_table(spark, root, "labels")).where("kept").select(docs.columns)
+    """Keep documents that pass the quality rules.
+
+    The rules learn from the whole table: of the labelled poor documents hardly any are left in ``docs``.
+    """
+    judged = apply_rules(docs, read_table(spark, root, "labels"), labelled=read_table(spark, root, "documents"))
+    return judged.where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

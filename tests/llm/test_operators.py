@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aircast.llm import packing, warc, words
 from aircast.llm.files import read
 from aircast.llm.jaccard import similar_documents
@@ -112,6 +113,20 @@ def test_classifier_rules_and_language_on_held_out_rows(spark):
     assert identify_language(odd, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_rules_stage_learns_from_documents_that_an_earlier_stage_dropped(spark, workdir):
+    # Invented prose; every eleventh text has symbols in it, and no labelled one of these reaches the stage.
+    rng = random.Random(12)
+    rows = [(i, " ".join(w + "#" * rng.randint(1, 9) if i % 11 == 0 else w for w in made_up_words(rng, 80)))
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(os.path.join(workdir, "documents.parquet"))
+    (docs.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 11 != 0) quality")
+     .write.parquet(os.path.join(workdir, "labels.parquet")))
+    left = docs.where("doc_id % 11 != 0 or doc_id >= 300")
+    kept = {r.doc_id for r in corpus_pipeline.check_rules(spark, left, workdir).collect()}
+    assert not any(i % 11 == 0 for i in kept) and len(kept) > 0.9 * 363
+
+
 def test_nearest_equals_brute_force_with_ties_and_bad_vectors(spark):
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(300, 24)).round(3)
