@@ -14,7 +14,10 @@ all pairs by using relations between sets twice:
   one with known answers takes over that set's component, and just the pairs of
   different components that share a list are compared after that.
 
-Neither step can lose a link, and a group of thousands of near copies costs
+Lists that very many documents share are split into blocks, and each pair of
+blocks is compared on its own, so no task has to hold such a list.
+
+No step can lose a link, and a group of thousands of near copies costs
 comparisons in proportion to its size.
 """
 
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircast.llm.components import components, partial_components
+from aircast.llm.components import components
 from aircast.llm.storage import is_member, membership, written
 from aircast.llm.words import blocks, mix, shingles
 
@@ -36,6 +39,10 @@ from aircast.llm.words import blocks, mix, shingles
 COMMON = 4
 #: Runs a task gathers before it counts repeats among them.
 COUNT_AT_ONCE = 1 << 22
+#: Index entries a task holds at once, besides the rest of a list.
+ENTRIES_AT_ONCE = 1 << 20
+#: Lists of more entries than this are split into blocks of about this many.
+LONG = 1 << 13
 #: Orders in which neighbours are taken, so that near copies meet several others.
 SHUFFLES = 4
 #: How far apart neighbours may be when components that one group fell into are joined.
@@ -46,7 +53,9 @@ CELLS = 128
 RUNS_A_CELL = 4
 
 Batches = Iterator[pa.RecordBatch]
-_ENTRY = ["run", "id", "n", "position"]
+_ENTRY = ["run", "part", "id", "n", "position"]
+#: Parts an entry of a split list plays where all its pairs are compared; entries of other lists have 0.
+ASKS, ANSWERS, ANSWERS_ALL = 1, 2, 3
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -112,7 +121,17 @@ def _repeats(width: int, wanted) -> Callable[[Batches], Batches]:
     return run
 
 
-def _prefixes(width: int, share: Fraction, wanted, common) -> Callable[[Batches], Batches]:
+def _prefixes(width: int, share: Fraction, wanted, common, long) -> Callable[[Batches], Batches]:
+    """Index entries; ``part`` is 0, or from 1 the block of an entry whose run is among the ``long`` lists."""
+    def part(runs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        names, count = long.value
+        out = np.zeros(len(runs), np.int32)
+        if len(names):
+            at = np.minimum(np.searchsorted(names, runs), len(names) - 1)
+            hit = names[at] == runs
+            out[hit] = 1 + mix(ids[hit].view(np.uint64) + runs[hit].view(np.uint64)) % count[at[hit]]
+        return out
+
     def run(batches: Batches) -> Batches:
         for ids, sets in _chosen_sets(batches, width, wanted.value):
             flat = np.concatenate(sets)
@@ -127,49 +146,55 @@ def _prefixes(width: int, share: Fraction, wanted, common) -> Callable[[Batches]
                 at += n
             total = int(lengths.sum())
             position = np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            runs, owner = np.concatenate(parts).view(np.int64), np.repeat(ids, lengths)
             yield pa.record_batch(
-                [_signed(np.concatenate(parts)), pa.array(np.repeat(ids, lengths)),
+                [pa.array(runs), pa.array(part(runs, owner)), pa.array(owner),
                  pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(position.astype(np.int32))],
-                names=["run", "id", "n", "position"])
+                names=_ENTRY)
     return run
 
 
-def _sorted_lists(batches: Batches) -> tuple[dict[str, np.ndarray], np.ndarray] | None:
-    """One task's index entries, ordered by list, set size and position; where each list of two or more is."""
-    table = pa.Table.from_batches(list(batches))
-    entries = {c: table[c].to_numpy() for c in table.column_names}
-    run = entries["run"]
-    order = np.argsort(run, kind="stable")
-    run = run[order]
-    twice = np.zeros(len(run), bool)
-    if len(run) > 1:
-        same = run[1:] == run[:-1]
-        twice[1:] |= same
-        twice[:-1] |= same
-    order = order[twice]
-    entries = {c: v[order] for c, v in entries.items()}
-    order = np.lexsort((entries["id"], entries["position"], entries["n"], entries["run"]))
-    return {c: v[order] for c, v in entries.items()}
+def _whole_lists(batches: Batches, *keys: str) -> Iterator[dict[str, np.ndarray]]:
+    """Entries sorted by ``keys`` in portions of whole lists, with the number of each entry's ``list``."""
+    def numbered(table: pa.Table) -> dict[str, np.ndarray]:
+        e = {c: table[c].to_numpy() for c in table.column_names}
+        new = np.zeros(len(table), bool)
+        for k in keys:
+            new[1:] |= e[k][1:] != e[k][:-1]
+        return e | {"list": np.cumsum(new)}
+
+    held, size, enough = [], 0, ENTRIES_AT_ONCE
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= enough:
+            table = pa.Table.from_batches(held)
+            e = numbered(table)
+            last = int(np.searchsorted(e["list"], e["list"][-1]))
+            if last:
+                yield {c: v[:last] for c, v in e.items()}
+            held, size = table.slice(last).to_batches(), size - last
+            enough = max(ENTRIES_AT_ONCE, 2 * size)
+    if size:
+        yield numbered(pa.Table.from_batches(held))
 
 
 def _lists(share: Fraction) -> Callable[[Batches], Batches]:
     """The index lists of two or more entries; then, without a size, pairs of neighbours in them."""
     def run(batches: Batches) -> Batches:
-        first = next(batches, None)
-        if first is not None:
-            e = _sorted_lists(_chain(first, batches))
+        for e in _whole_lists(batches, "run", "part"):
+            keep = e["part"] > 0  # the rest of a split list is elsewhere
+            same = e["list"][1:] == e["list"][:-1]
+            keep[1:] |= same
+            keep[:-1] |= same
+            e = {c: v[keep] for c, v in e.items()}
             yield pa.record_batch([pa.array(e[c]) for c in _ENTRY], names=_ENTRY)
             pairs = _neighbours(e, share, SHUFFLES, 1)
             nothing = pa.nulls(pairs.num_rows, pa.int32())
-            yield pa.record_batch([pairs.column("b"), pairs.column("a"), nothing, nothing], names=_ENTRY)
+            yield pa.record_batch([pairs.column("b"), nothing, pairs.column("a"), nothing, nothing], names=_ENTRY)
     return run
 
 
-def _chain(first: pa.RecordBatch, rest: Batches) -> Batches:
-    yield first
-    yield from rest
-
-
 def _reachable(e: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, share: Fraction) -> np.ndarray:
     """Whether two sets can still link if the list of entries ``a`` and ``b`` is the first that they share.
 
@@ -193,10 +218,10 @@ def _neighbours(e: dict[str, np.ndarray], share: Fraction, orders: int, reach: i
     Where components are known, only pairs of different ones are returned.
     """
     shuffle = mix(e["run"].view(np.uint64) % np.uint64(orders))
-    order = np.lexsort((mix(e["id"].view(np.uint64) + shuffle), e["run"]))
+    order = np.lexsort((mix(e["id"].view(np.uint64) + shuffle), e["list"]))
     left, right = [], []
     for k in range(1, reach + 1):
-        a = np.flatnonzero(e["run"][k:] == e["run"][:-k])
+        a = np.flatnonzero(e["list"][k:] == e["list"][:-k])
         left += [a, order[a]]
         right += [a + k, order[a + k]]
     a, b = np.concatenate(left), np.concatenate(right)
@@ -209,41 +234,68 @@ def _neighbours(e: dict[str, np.ndarray], share: Fraction, orders: int, reach: i
 def _apart(share: Fraction) -> Callable[[Batches], Batches]:
     """Pairs of near entries of one list whose documents are in different components."""
     def run(batches: Batches) -> Batches:
-        first = next(batches, None)
-        if first is not None:
-            yield _neighbours(_sorted_lists(_chain(first, batches)), share, 1 << 32, REACH)
+        for e in _whole_lists(batches, "run", "part"):
+            yield _neighbours(e, share, 1 << 32, REACH)
     return run
 
 
+def _block_pairs(labelled: DataFrame, block: int) -> DataFrame:
+    """Entries with lists of more than ``block`` split so that every pair to compare is in one of the new lists.
+
+    A pair of different components has a side outside the list's largest one.
+    Blocks of those entries ask, blocks of all entries answer, and each pair of
+    blocks is a list of its own.  Lists that one component has are left out.
+    """
+    split = labelled.where("part > 0")
+    sizes = (split.groupBy("run", "root").agg(F.count("*").alias("size"))
+             .groupBy("run").agg(F.sum("size").alias("all"), F.max(F.struct("size", "root")).alias("largest"))
+             .where("all > largest.size")
+             .select("run", F.col("largest.root").alias("top"), F.ceil(F.col("all") / block).alias("answering"),
+                     F.ceil((F.col("all") - F.col("largest.size")) / block).alias("asking")))
+    own = lambda count: F.pmod(F.xxhash64("id", "run"), F.col(count))
+    role = lambda part, i, j: F.struct(F.lit(part).alias("part"), i.alias("i"), j.alias("j"))
+    outside = F.col("root") != F.col("top")
+    asks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("answering") - 1), lambda j: role(ASKS, own("asking"), j))
+    answers = F.transform(F.sequence(F.lit(0).cast("long"), F.col("asking") - 1), lambda i: F.struct(
+        F.when(outside, ANSWERS).otherwise(ANSWERS_ALL).alias("part"), i.alias("i"), own("answering").alias("j")))
+    pieces = (split.join(F.broadcast(sizes), "run")
+              .withColumn("role", F.explode(F.when(outside, F.concat(asks, answers)).otherwise(answers)))
+              .select(F.xxhash64("run", "role.i", "role.j").alias("run"), F.col("role.part").alias("part"),
+                      "id", "n", "position", "root"))
+    return labelled.where("part = 0").unionByName(pieces)
+
+
 def _across(share: Fraction) -> Callable[[Batches], Batches]:
     """All pairs of entries of one list whose documents are in different components."""
     def run(batches: Batches) -> Batches:
-        first = next(batches, None)
-        if first is None:
-            return
-        e = _sorted_lists(_chain(first, batches))
-        starts = np.flatnonzero(np.concatenate([[True], e["run"][1:] != e["run"][:-1]])) if len(e["run"]) else []
-        ends = np.append(starts[1:], len(e["run"])) if len(e["run"]) else []
         left, right, size = [], [], 0
-        for s, t in zip(starts, ends):
-            root, n = e["root"][s:t], e["n"][s:t].astype(np.int64)
-            if (root == root[0]).all():
-                continue  # one component has the whole list: its answers are known
-            names, own = np.unique(root, return_inverse=True)
-            largest = np.bincount(own).argmax()
-            # Every pair has a side outside the largest component; later entries are at least as long.
-            for k in np.flatnonzero(own != largest):
-                low = np.searchsorted(n, -(-n[k] * share.numerator // share.denominator))
-                high = np.searchsorted(n, n[k] * share.denominator // share.numerator, "right")
-                other = np.arange(low, high)
-                other = other[(own[other] != own[k]) & ((own[other] == largest) | (other > k))]
-                other = other[_reachable(e, np.full(len(other), s + k), s + other, share)]
-                left.append(np.full(len(other), e["id"][s + k]))
-                right.append(e["id"][s + other])
-                size += len(other)
-            if size > COUNT_AT_ONCE:
-                yield _pairs(np.concatenate(left), np.concatenate(right))
-                left, right, size = [], [], 0
+        for e in _whole_lists(batches, "run"):
+            starts = np.flatnonzero(np.diff(e["list"], prepend=-1))
+            for s, t in zip(starts, np.append(starts[1:], len(e["list"]))):
+                root, n, part, ids = e["root"][s:t], e["n"][s:t].astype(np.int64), e["part"][s:t], e["id"][s:t]
+                if (root == root[0]).all():
+                    continue  # one component has the whole list: its answers are known
+                if part[0] == 0:
+                    # Every pair has a side outside the largest component.
+                    names, own = np.unique(root, return_inverse=True)
+                    asks = own != np.bincount(own).argmax()
+                    answers, always = np.ones(len(own), bool), ~asks
+                else:
+                    asks, always = part == ASKS, part == ANSWERS_ALL
+                    answers = ~asks
+                for k in np.flatnonzero(asks):
+                    low = np.searchsorted(n, -(-n[k] * share.numerator // share.denominator))
+                    high = np.searchsorted(n, n[k] * share.denominator // share.numerator, "right")
+                    near = slice(low, high)
+                    other = low + np.flatnonzero(answers[near] & (root[near] != root[k])
+                                                 & (always[near] | (ids[near] > ids[k])))
+                    other = other[_reachable(e, np.full(len(other), s + k), s + other, share)]
+                    left.append(np.full(len(other), ids[k]))
+                    right.append(ids[other])
+                    size += len(other)
+                    if size > COUNT_AT_ONCE:
+                        yield _pairs(np.concatenate(left), np.concatenate(right))
+                        left, right, size = [], [], 0
         if left:
             yield _pairs(np.concatenate(left), np.concatenate(right))
     return run
@@ -310,11 +362,16 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5,
     wanted = send(membership(classes, F.col("id")))
 
     repeats = known.mapInArrow(_repeats(width, wanted), "run long, times long")
-    common = send(membership(repeats.groupBy("run").agg(F.sum("times").alias("times"))
-                             .where(F.col("times") >= COMMON), F.col("run")))
-    entry = "run long, id long, n int, position int"
-    index = written(known.mapInArrow(_prefixes(width, share, wanted, common), entry)
-                    .repartition("run").mapInArrow(_lists(share), entry), "set-index")
+    repeats = written(repeats.groupBy("run").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON),
+                      "common-runs")
+    common = send(membership(repeats, F.col("run")))
+    split = repeats.where(F.col("times") > LONG).orderBy("run").toPandas()
+    long = send((split["run"].to_numpy(np.int64), -(-split["times"].to_numpy(np.int64) // LONG).astype(np.uint64)))
+    entry = "run long, part int, id long, n int, position int"
+    order = ["n", "position", "id"]
+    index = written(known.mapInArrow(_prefixes(width, share, wanted, common, long), entry)
+                    .repartition("run", "part").sortWithinPartitions("run", "part", *order)
+                    .mapInArrow(_lists(share), entry), "set-index")
     lists = index.where("n is not null")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -329,12 +386,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5,
         return written(near.mapInArrow(_linked(share), "a long, b long"), "set-links")
 
     links = confirmed(index.where("n is null").select(F.col("id").alias("a"), F.col("run").alias("b")).distinct())
-    for label, step in ((partial_components, _apart(share)), (components, _across(share))):
-        roots = label(links)
+    for step in ("neighbours", "all"):
+        roots = components(links)
         labelled = (lists.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                    .select("run", "id", "n", "position", F.coalesce("root", "id").alias("root")))
-        links = links.unionByName(
-            confirmed(labelled.repartition("run").mapInArrow(step, "a long, b long").distinct()))
+                    .select(*_ENTRY, F.coalesce("root", "id").alias("root")))
+        if step == "neighbours":
+            pairs = (labelled.repartition("run", "part").sortWithinPartitions("run", "part", *order)
+                     .mapInArrow(_apart(share), "a long, b long"))
+        else:
+            pairs = (_block_pairs(labelled, LONG).repartition("run").sortWithinPartitions("run", *order)
+                     .mapInArrow(_across(share), "a long, b long"))
+        links = links.unionByName(confirmed(pairs.distinct()))
     roots = components(links)
 
     groups = (classes.join(roots, F.col("id") == F.col("node"), "left")

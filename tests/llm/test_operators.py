@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aircast.llm import packing, warc, words
+from aircast.llm import jaccard, packing, warc, words
+from aircast.llm.components import components
 from aircast.llm.files import read
 from aircast.llm.jaccard import similar_documents
 from aircast.llm.language import fit_languages, identify_language
@@ -49,7 +50,9 @@ def shingle_set(text: str | None) -> frozenset:
     return frozenset(zip(*(own[k:] for k in range(5)))) if len(own) >= 5 else frozenset([tuple(own)] if own else [])
 
 
-def test_similar_documents_equal_all_pairs(spark):
+@pytest.mark.parametrize("long", [jaccard.LONG, 7])
+def test_similar_documents_equal_all_pairs(spark, monkeypatch, long):
+    monkeypatch.setattr(jaccard, "LONG", long)
     rng = random.Random(5)
     base = made_up_words(rng, 90)
     texts = [*ODD, "one TWO three four"]
@@ -72,6 +75,29 @@ def test_similar_documents_equal_all_pairs(spark):
     assert similar_documents(table(spark, texts).limit(0)).count() == 0
 
 
+def test_long_lists_are_split_into_bounded_blocks(spark):
+    # One list of 400 documents: 300 in one component, the others each on their own.
+    rows = [(5, 1 + i % 9, i, 40, 0, 0 if i < 300 else i) for i in range(400)] + [(6, 1, i, 40, 0, 0) for i in range(90)]
+    entries = spark.createDataFrame(rows, "run long, part int, id long, n int, position int, root long")
+    lists = {}
+    for r in jaccard._block_pairs(entries, 50).collect():
+        lists.setdefault(r.run, []).append(r)
+    assert len(lists) == 2 * 8 and max(map(len, lists.values())) < 200
+    met = {frozenset((a.id, b.id)) for own in lists.values() for a in own if a.part == jaccard.ASKS
+           for b in own if b.part != jaccard.ASKS and a.root != b.root}
+    assert met == {frozenset((a, b)) for a in range(300, 400) for b in range(400) if a != b}
+
+
+def test_components_of_chains_and_stars(spark):
+    rng = random.Random(8)
+    name = rng.sample(range(10_000), 3000)
+    links = [(name[i], name[i + 1]) for i in range(999)] + [(name[1000], name[i]) for i in range(1001, 2500)]
+    rng.shuffle(links)
+    want = {x: min(own) for own in (name[:1000], name[1000:2500]) for x in own if x != min(own)}
+    found = components(spark.createDataFrame(links, "a long, b long").repartition(40)).collect()
+    assert len(found) == len(want) and {r.node: r.root for r in found} == want
+
+
 def test_rule_counts_equal_plain_python(spark):
     rng = random.Random(3)
     line = " ".join(made_up_words(rng, 9))
