@@ -1,7 +1,9 @@
 """Recognise licences by their sentences.
 
-A text's sentences are put in a plain form and looked up among known licence
-sentences.  The sequence of those found is then matched against ordered rules,
+A text is put in a plain form, in which line breaks and comment marks don't
+count, and searched for known licence sentences, for grants of the form
+"released under" a licence's name, and for SPDX identifiers.  Any subject may
+stand before them ("This project is ...").  The sequence of those found is then matched against ordered rules,
 longer ones first, and a sentence that a rule has used counts for no other.
 Everything is a column expression, so a scan reads each text once and moves none.
 """
@@ -37,8 +39,58 @@ SENTENCES = {
     "cc-by4": "licensed under cc by 4 0",
     "cc-by-sa4": "licensed under cc by sa 4 0",
     "all-rights": "all rights reserved",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                 "associated documentation files the software to deal in the software without restriction",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                 "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                  "hereby granted",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+} | {
+    f"{short}{version[0]}-header": f"gnu {kind}general public license as published by the free software foundation "
+                                   f"either version {version} of the license"
+    for short, kind, versions in (("gpl", "", ("2", "3")), ("lgpl", "lesser ", ("2 1", "3")), ("agpl", "affero ", ("3",)))
+    for version in versions
 }
 
+_VERSIONED = {
+    "GPL": (("gnu general public license", "gnu gpl", "gpl"), ("2", "3")),
+    "LGPL": (("gnu lesser general public license", "gnu lgpl", "lgpl"), ("2 1", "3")),
+    "AGPL": (("gnu affero general public license", "gnu agpl", "agpl"), ("3",)),
+    "Apache": (("apache license", "apache software license", "apache"), ("2",)),
+    "MPL": (("mozilla public license", "mpl"), ("2",)),
+    "EPL": (("eclipse public license", "epl"), ("1", "2")),
+}
+_CREATIVE = {"": "", "-NC": " noncommercial", "-SA": " sharealike", "-ND": " noderivatives",
+             "-NC-SA": " noncommercial sharealike", "-NC-ND": " noncommercial noderivatives"}
+
+
+def _names() -> dict[str, str]:
+    """Licences by the names and SPDX identifiers that texts use for them, in plain form."""
+    out = {"unlicense": "Unlicense", "cc0": "CC0-1.0", "cc0 1 0": "CC0-1.0", "creative commons zero": "CC0-1.0",
+           "0bsd": "0BSD", "zlib": "Zlib", "zlib license": "Zlib", "bsl 1 0": "BSL-1.0", "boost software license": "BSL-1.0"}
+    for name in ("MIT", "ISC"):
+        out |= {name.lower(): name, f"{name.lower()} license": name}
+    for k, other in (("2", "simplified"), ("3", "new")):
+        out |= dict.fromkeys((f"bsd {k} clause", f"{k} clause bsd", f"{other} bsd"), f"BSD-{k}-Clause")
+    for family, (names, versions) in _VERSIONED.items():
+        for name in names:
+            out[name] = family
+            for version in versions:
+                number = version if " " in version else f"{version} 0"
+                for form in {version, number}:
+                    out |= {f"{name} {v}{form}": f"{family}-{number.replace(' ', '.')}" for v in ("", "v", "v ", "version ")}
+    for part, words in _CREATIVE.items():
+        for version in ("3 0", "4 0"):
+            licence = f"CC-BY{part}-{version.replace(' ', '.')}"
+            out |= {f"cc by{part.lower().replace('-', ' ')} {version}": licence,
+                    f"creative commons attribution{words} {version}": licence}
+    return out
+
+
+#: Licences by name in plain form.
+NAMES = _names()
+
 #: Licences and the sentence sequences that show them, in the order in which they are tried.
 RULES = [
     ("Apache-2.0", ["apache2-header", "apache2-may-not", "apache2-copy"]),
@@ -53,6 +105,9 @@ RULES = [
     ("GPL-3.0", ["gpl3-work"]),
     ("GPL-3.0", ["gpl3-short"]),
     ("GPL-3.0", ["gpl3-spdx"]),
+    *((licence, [header, *rest]) for licence, header in (
+        ("GPL-2.0", "gpl2-header"), ("GPL-3.0", "gpl3-header"), ("LGPL-2.1", "lgpl2-header"), ("LGPL-3.0", "lgpl3-header"),
+        ("AGPL-3.0", "agpl3-header")) for rest in (["gpl-hope", "gpl-received"], ["gpl-received"], ["gpl-hope"], [])),
     ("GPL", ["gpl-hope", "gpl-received"]),
     ("GPL", ["gpl-received"]),
     ("BSD-3-Clause", ["bsd-conditions", "bsd-no-endorsement"]),
@@ -62,14 +117,23 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa4"]),
     ("CC-BY-4.0", ["cc-by4"]),
     ("Proprietary", ["all-rights"]),
+    ("MIT", ["mit-grant"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    *((name, [f"named-{name}"]) for name in sorted(set(NAMES.values()))),
 ]
 
 #: A text without any of these words has no known sentence.
-CLUES = ("licens", "cc by", "cc-by", "copyright", "redistribution", "warranty", "rights reserved")
+CLUES = ("licens", "cc by", "cc-by", "copyright", "redistribution", "warranty", "rights reserved", "hereby",
+         "unencumbered", "released under", "distributed under", "available under", "published under", "provided under")
+
+_GRANT = "(?:licensed|released|distributed|available|published|provided) under (?:the )?"
+_SPDX = "spdx license identifier "
+
 
-#: Sentences end at a stop before white space or the end, at an empty line, and where the next line begins with
-#: anything but a small letter; other line breaks only wrap a sentence.
-BREAK = r"[.!?;]+(?:\s+|$)|\n\s*\n|\n(?=[^a-z])"
+def _any(phrases) -> str:
+    return "(?:" + "|".join(sorted(phrases, key=lambda x: (-len(x), x))) + ")(?= |$)"
 
 
 def plain(text: Column) -> Column:
@@ -78,10 +142,15 @@ def plain(text: Column) -> Column:
 
 
 def known_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
-    table = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
-    return F.filter(F.transform(F.split(text, BREAK), lambda x: F.element_at(table, plain(x))),
-                    lambda x: x.isNotNull())
+    """Identifiers of the known sentences of a text, in order; ``named-`` and the licence for one given by name."""
+    words = F.regexp_replace(plain(text), "under (?:the )?terms (?:and conditions )?of ", "under ")
+    for _ in range(2):  # each choice of an SPDX expression counts as a line of its own
+        words = F.regexp_replace(words, f"({_SPDX}{_any(NAMES)}(?: only| or later)?) (?:or|and) (?={_any(NAMES)})", f"$1 {_SPDX}")
+    known = f"(?<![^ ])(?<!not )(?:{_any(SENTENCES.values())}|(?:{_GRANT}|{_SPDX}){_any(NAMES)})"
+    sentences = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
+    names = F.create_map(*(F.lit(x) for name, licence in NAMES.items() for x in (name, f"named-{licence}")))
+    return F.transform(F.regexp_extract_all(words, F.lit(known), F.lit(0)), lambda x: F.coalesce(
+        F.element_at(sentences, x), F.element_at(names, F.regexp_replace(x, f"^(?:{_GRANT}|{_SPDX})", ""))))
 
 
 def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -244,6 +244,26 @@ def test_shards_hold_every_text_once(spark):
     assert np.array_equal(np.bincount(tokens[tokens != end]), np.bincount(expected[expected != end]))
 
 
+def test_licences_by_name_header_and_identifier(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+           "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+           "# (at your option) any later version.\n")
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "It is not licensed under the MIT License.": [],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal\nin the Software without restriction, including': ["MIT"],
+        gpl.format("", 3): ["GPL-3.0"], gpl.format("", 2): ["GPL-2.0"], gpl.format("Lesser ", 2.1): ["LGPL-2.1"],
+        gpl.format("Affero ", 3): ["AGPL-3.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"], "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "The data are released under CC0 1.0.": ["CC0-1.0"], "Distributed under the terms of the ISC license.": ["ISC"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+    }
+    got = {r.doc_id: r.licences for r in scan_licences(table(spark, list(cases))).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 LICENCES_SQL = """
 SELECT doc_id, text LIKE '%Released under the MIT License.%' AS mit,
        text LIKE '%Licensed under CC BY-NC 4.0.%' AS nc FROM documents
