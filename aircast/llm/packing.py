@@ -2,7 +2,8 @@
 
 Longest pieces go first, each into the open sequence that it fills best.  When
 none has room, a new sequence opens at the length that costs the least for each
-word it can be expected to hold, and in the end every sequence shrinks to the
+word it can be expected to hold, given the pieces still to be placed that no
+other open sequence is expected to take.  In the end every sequence shrinks to the
 shortest permitted length that holds its contents.
 """
 
@@ -30,14 +31,35 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.ndarra
     No piece may be longer than the longest permitted length.
     """
     lengths = sorted(lengths)
-    left_over = int(sizes.sum())
+    left = np.bincount(sizes, minlength=lengths[-1] + 1).tolist()
+    # Pieces that no open sequence is expected to take: how many of each size, and as bits the sizes that have any.
+    spare, some = list(left), sum(1 << int(x) for x in np.unique(sizes))
     rooms: dict[int, list[int]] = {}  # sequences by free room, and as bits the rooms that have any
     free, used, bins, offsets = 0, [], np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
 
-    def price(length: int) -> float:
-        return length * (1 + length / ATTENTION) / min(length, left_over)
+    def take(size: int, count: int) -> None:
+        nonlocal some
+        spare[size] -= count
+        if not spare[size]:
+            some &= ~(1 << size)
+
+    def filling(room: int) -> list[tuple[int, int]]:
+        """Sizes and numbers of the spare pieces that would fill ``room``, longest first."""
+        out = []
+        while sizes_left := some & ((1 << (room + 1)) - 1):
+            size = sizes_left.bit_length() - 1
+            count = min(spare[size], room // size)
+            out.append((size, count))
+            room = min(room - size * count, size - 1)
+        return out
+
+    def price(length: int, held: int) -> float:
+        return length * (1 + length / ATTENTION) / held
 
     for i, size in enumerate(sizes.tolist()):
+        left[size] -= 1
+        if spare[size] > left[size]:
+            take(size, 1)
         fits = free >> size
         if fits:
             room = size + (fits & -fits).bit_length() - 1
@@ -45,12 +67,14 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.ndarra
             if not rooms[room]:
                 free ^= 1 << room
         else:
-            room = min((x for x in lengths if x >= size), key=price)
+            plans = [(x, filling(x - size)) for x in lengths if x >= size]
+            room, more = min(plans, key=lambda x: price(x[0], size + sum(a * b for a, b in x[1])))
+            for own in more:
+                take(*own)
             own = len(used)
             used.append(0)
         bins[i], offsets[i] = own, used[own]
         used[own] += size
-        left_over -= size
         if room > size:
             rooms.setdefault(room - size, []).append(own)
             free |= 1 << (room - size)

@@ -205,6 +205,13 @@ def test_packing_fits_everything_once(spark):
         assert own.capacity.iloc[0] == min(x for x in packing.LENGTHS if x >= own.length.sum())
 
 
+def test_sequence_lengths_follow_the_pieces_still_to_be_placed():
+    sizes = np.array([600] * 3000 + [300] * 30)
+    own, _, capacity = packing.pack(sizes)
+    _, first = np.unique(own, return_index=True)
+    assert sizes.sum() > 0.87 * capacity[first].sum()
+
+
 def test_archive_round_trip_and_lookup(spark):
     html = ["<p>é</p>", "", None, "same", "same", "x" * 100_000, "same"]
     pages = spark.createDataFrame([(i, f"http://B.example.com:80/p{i % 3}#f", h) for i, h in enumerate(html)],
