@@ -183,12 +183,14 @@ class ForecastIssuer:
 
     def apply(self, batch: DataFrame, epoch: int | None = None) -> None:
         spark = batch.sparkSession
+        # The newest day so far ends if the batch begins a later one, however old its other readings are.
+        ending = self.readings.newest_day(spark)
         touched = self.readings.apply(batch, epoch)
         if not touched:
             return
         newest = self.readings.newest_day(spark)
-        # The day before the first touched one may have been waiting for a later day to begin.
-        waiting = self._waiting(spark, touched[0])
+        # When a batch is repeated after a crash, the day that it ended is the one before its first.
+        waiting = self._waiting(spark, touched[0]) + ([ending] if ending else [])
         days = sorted({day + dt.timedelta(days=k) for day in [*waiting, *touched] for k in range(self.HISTORY + 1)})
         days = [day for day in days if day < newest]
         if not days:

@@ -51,11 +51,12 @@ def _week_sums(spark, daily, days):
 
 def test_forecasts_do_not_depend_on_the_batches(spark, workdir):
     found = []
-    for name, batches in (("one", [range(14)]), ("many", [range(9), [9], [12, 13], [10], [11]])):
+    for name, batches in (("one", [range(14)]), ("many", [range(9), [9], [12, 13], [10], [11]]),
+                          ("old", [range(1, 12), [0, 12, 13]])):
         out = os.path.join(workdir, name)
         issuer = ForecastIssuer(out, ReadingsTables(out), _week_sums)
         for days in batches:
             issuer.apply(_readings(spark, days))
         found.append({r["date_predicted"].day: r["prediction_value"] for r in issuer.issued(spark).collect()})
     # Days 8 to 13 of the month have a full week before them and a day with readings after them.
-    assert found[0] == found[1] == {d + 1: float(sum(i * i for i in range(d - 7, d + 1))) for d in range(7, 13)}
+    assert found[0] == found[1] == found[2] == {d + 1: float(sum(i * i for i in range(d - 7, d + 1))) for d in range(7, 13)}
