@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.llm.centroids import cluster_vectors
+from aircast.llm.codes import compress_vectors
 from aircast.llm.jaccard import similar_documents
 from aircast.llm.language import fit_languages, identify_language
 from aircast.llm.licences import scan_licences
@@ -13,7 +15,9 @@ from aircast.llm.neighbours import nearest
 from aircast.llm.packing import pack_documents
 from aircast.llm.quality import MIN_SCORE, fit_quality, score_quality
 from aircast.llm.rules import apply_rules
+from aircast.llm.secrets import fit_secrets, pattern_findings, scan_secrets
 from aircast.llm.shards import write_shards
+from aircast.llm.storage import written
 from aircast.llm.warc import read_archive, write_archive
 from aircast.session import read_table
 
@@ -84,3 +88,32 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to web archives and read back through their index."""
     directory = write_archive(read_table(spark, root, "pages"), CAPTURED)
     return read_archive(directory).drop("url", "payload")
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, tokens and keys in every text: counts by pattern, and where all findings are."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = scan_secrets(docs, fit_secrets(pattern_findings(docs)))
+    base = F.filter("findings", lambda f: f["kind"] != "learned")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A short code for every vector, its error, and the error of all vectors with the same label."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    coded = written(compress_vectors(vectors), "coded-vectors")
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return (coded.join(errors, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", "codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of all vectors, with how closely they fit."""
+    return cluster_vectors(read_table(spark, root, "embeddings"))
