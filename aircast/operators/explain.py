@@ -57,15 +57,34 @@ def shapley_importance(rows: DataFrame, weights: DataFrame,
                     (F.col("aw") * F.col("mad")).alias("importance")))
 
 
+def permuted_pairs(rows: DataFrame, columns: Sequence[str], repeats: int = 10, seed: int = 2,
+                   buckets: int = 16) -> DataFrame:
+    """Each row with the features ``xp`` of another one, once for every repeat ``rep``.
+
+    Each repeat draws a seeded random permutation without a global sort:
+    rows are hashed into ``buckets`` groups and each row takes the feature
+    vector of the next row in a hashed order within its group, so every
+    row's partner is uniformly random among the other rows.  A task sorts the
+    rows of a bucket, so choose about one bucket for each 200,000 rows of a
+    target; another number draws another permutation.
+    """
+    reps = rows.select("target", "area_code", "date", "features", *columns,
+                       F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
+    ident = [F.lit(seed), F.col("rep"), F.col("area_code"), F.col("date")]
+    reps = reps.withColumns({"bucket": F.abs(F.xxhash64(*ident, F.lit("b"))) % buckets,
+                             "okey": F.xxhash64(*ident, F.lit("o"))})
+    w = Window.partitionBy("target", "rep", "bucket").orderBy("okey", "area_code", "date")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    partner = F.coalesce(F.lead("features", 1).over(w), F.first("features").over(whole))
+    return reps.withColumn("xp", partner).select("target", "rep", "features", "xp", *columns)
+
+
 def permutation_importance(rows: DataFrame, weights: DataFrame,
                            names: Mapping[str, Sequence[str]], repeats: int = 10, seed: int = 2,
                            buckets: int = 16) -> DataFrame:
     """Mean fall in R² (mean over horizons) when one feature column is permuted.
 
-    Each repeat draws a seeded random permutation without a global sort:
-    rows are hashed into ``buckets`` groups and each row takes the feature
-    vector of the next row in a hashed order within its group, so every
-    row's partner is uniformly random among the other rows.  For a linear
+    Rows are paired as in :func:`permuted_pairs`.  For a linear
     model the permuted error of feature j is ``e_h - w_hj (x'_j - x_j)``, so
     the permuted SSE of every feature follows from three sums per
     (repeat, feature, horizon), aggregated with partial aggregation.
@@ -82,16 +101,7 @@ def permutation_importance(rows: DataFrame, weights: DataFrame,
             .agg(F.var_pop("te.targets").alias("vy"), F.count(F.lit(1)).alias("n"),
                  F.sum(F.col("te.err") * F.col("te.err")).alias("sse"))
             .withColumn("sst", F.col("vy") * F.col("n")))
-    # Seeded within-bucket pairing for every repeat.
-    reps = scored.select("target", "area_code", "date", "features", "err",
-                         F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
-    ident = [F.lit(seed), F.col("rep"), F.col("area_code"), F.col("date")]
-    reps = reps.withColumns({"bucket": F.abs(F.xxhash64(*ident, F.lit("b"))) % buckets,
-                             "okey": F.xxhash64(*ident, F.lit("o"))})
-    w = Window.partitionBy("target", "rep", "bucket").orderBy("okey", "area_code", "date")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    partner = F.coalesce(F.lead("features", 1).over(w), F.first("features").over(whole))
-    paired = reps.withColumn("xp", partner).select("target", "rep", "features", "xp", "err")
+    paired = permuted_pairs(scored, ["err"], repeats, seed, buckets)
     sums = _pair_sums(paired)
     wl = weights.select("target", (F.col("horizon") - 1).alias("h"),
                         F.posexplode("weights").alias("pos", "w"))

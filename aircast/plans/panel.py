@@ -159,16 +159,16 @@ def complete_rows(panel: DataFrame) -> DataFrame:
     return panel.dropna(subset=list(PANEL_NUMERIC))
 
 
-def split_labels(spark: SparkSession, root: str) -> DataFrame:
+def split_labels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train, validation and test labels of complete panel rows.
+
+    Areas with too few rows to split get none; they are listed in the stored table ``too_short``.
+    """
     rows = complete_rows(archive_panel(spark, root))
+    write_table(win.too_short_to_split(rows, KEY), os.path.join(out_dir or run_dir(spark, "split"), "too_short"))
     return win.chronological_split(rows, KEY, "date").select(KEY, "date", "row_index", "split")
 
 
-def short_series(spark: SparkSession, root: str) -> DataFrame:
-    """Areas whose complete rows are too few to split (the split's error report)."""
-    return win.too_short_to_split(complete_rows(archive_panel(spark, root)), KEY)
-
-
 def latest(spark: SparkSession, root: str, n: int = 11) -> DataFrame:
     return (win.latest_rows(archive_panel(spark, root), KEY, "date", n)
             .select(KEY, "date", F.col("recency").cast("int"), "no2", "o3"))

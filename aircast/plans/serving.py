@@ -26,6 +26,8 @@ from aircast.sources.sinks import incoming_replaces, latest_wins, merge_partitio
 from aircast.spec import PANEL_NUMERIC, POLLUTANTS, WEATHER_COLUMNS, spec_for
 
 AS_OF = dt.date(2024, 10, 31)
+#: The last day on which areas usually have a full week of live readings.
+FEATURES_AS_OF = dt.date(2024, 10, 27)
 PANEL_COLUMNS = ["area_code", "date", "no2", "o3", *WEATHER_COLUMNS, "weekday"]
 
 
@@ -167,7 +169,7 @@ def scale_rows(rows: DataFrame, stats: DataFrame) -> DataFrame:
                                                           scaled.alias("features"))
 
 
-def serving_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+def serving_features(spark: SparkSession, root: str, as_of: dt.date = FEATURES_AS_OF,
                      run: LinearRun | None = None) -> DataFrame:
     recent = recent_week(spark, root, as_of)
     lookup = year_ago_lookup(recent, last_year_panel(spark, root))

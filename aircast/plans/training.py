@@ -16,7 +16,7 @@ from aircast.operators import explain, models
 from aircast.operators.evaluate import smape_term
 from aircast.operators.features import TrainingSet, build_training_set
 from aircast.plans.archive import archive_panel
-from aircast.session import materialize, run_dir
+from aircast.session import lasting_dir, materialize, run_dir
 from aircast.sources.sinks import write_table
 
 KEYS = ["area_code"]
@@ -36,9 +36,27 @@ def training_set(spark: SparkSession, root: str, reuse: bool = True) -> Training
     return build_training_set(panel, KEYS, "date", reuse=materialize if reuse else None)
 
 
-def training_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return training_set(spark, root).matrix.select(
-        "area_code", "target", "date", "split", "features", "targets")
+def store_features(ts: TrainingSet, path: str) -> None:
+    """Store what serving needs of a training set: the scaler statistics and the ordered feature list."""
+    write_table(ts.stats, os.path.join(path, "scalers"))
+    names = [(t, i, n) for t, ns in ts.feature_names.items() for i, n in enumerate(ns)]
+    write_table(ts.stats.sparkSession.createDataFrame(names, "target string, position int, feature string"),
+                os.path.join(path, "features"))
+
+
+def training_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The scaled feature matrix.
+
+    Its scaler statistics, feature list, missing-row report and the areas too
+    short to split are stored as ``scalers``, ``features``, ``dropped`` and ``too_short``.
+    """
+    out_dir = out_dir or run_dir(spark, "training-set")
+    ts = training_set(spark, root)
+    ts.stats.persist()
+    store_features(ts, out_dir)
+    write_table(ts.report, os.path.join(out_dir, "dropped"))
+    write_table(ts.too_short, os.path.join(out_dir, "too_short"))
+    return ts.matrix.select("area_code", "target", "date", "split", "features", "targets")
 
 
 def incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +88,8 @@ class LinearRun:
         self.feature_names = ts.feature_names
         # The split rows are checkpointed inside the training set; the statistics
         # and weights derived from them are tiny, so caching them is enough.
-        self.stats = ts.stats.persist()
-        self.matrix = materialize(ts.matrix)
+        self.stats = ts.stats = ts.stats.persist()
+        self.matrix = ts.matrix = materialize(ts.matrix)
         self.keys = ["area_code", "target"] if per_series else ["target"]
         self.weights = models.fit_linear(self.matrix, self.keys).persist()
         self.per_series = per_series
@@ -85,8 +103,16 @@ class LinearRun:
         return models.test_metrics(self.predictions("test"), KEYS)
 
 
-def linear_eval(spark: SparkSession, root: str) -> DataFrame:
-    return LinearRun(spark, root).metrics()
+LINEAR_PARAMS = {"intercept": "true", "solver": "tsqr", "weights": "minimum-norm", "horizons": "3"}
+
+
+def linear_eval(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The pooled least-squares forecaster's test scores; the model is stored and the run logged."""
+    run = LinearRun(spark, root)
+    save_linear_model(run, out_dir or run_dir(spark, "linear-model"))
+    predictions = run.predictions("test")
+    log_runs(run.training, predictions, "linear", {t: LINEAR_PARAMS for t in run.feature_names})
+    return models.test_metrics(predictions, KEYS)
 
 
 def per_series_linear(spark: SparkSession, root: str) -> DataFrame:
@@ -104,16 +130,9 @@ def coefficients(spark: SparkSession, root: str) -> DataFrame:
     return explain.coefficient_ranking(run.weights, run.feature_names)
 
 
-def permutation_buckets(rows: DataFrame, rows_per_bucket: int = 200_000) -> int:
-    """Pairing buckets for permutation importance: at least 16, about 200k rows each."""
-    return max(16, -(-rows.count() // rows_per_bucket))
-
-
 def permutation(spark: SparkSession, root: str) -> DataFrame:
     run = LinearRun(spark, root)
-    rows = _train_rows(run)
-    return explain.permutation_importance(rows, run.weights, run.feature_names,
-                                          buckets=permutation_buckets(rows))
+    return explain.permutation_importance(_train_rows(run), run.weights, run.feature_names)
 
 
 def shapley(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +143,7 @@ def shapley(spark: SparkSession, root: str) -> DataFrame:
 def ranking(spark: SparkSession, root: str) -> DataFrame:
     run = LinearRun(spark, root)
     rows = _train_rows(run)
-    perm = explain.permutation_importance(rows, run.weights, run.feature_names,
-                                          buckets=permutation_buckets(rows))
+    perm = explain.permutation_importance(rows, run.weights, run.feature_names)
     shap = explain.shapley_importance(rows, run.weights, run.feature_names)
     return explain.merge_rankings(perm, shap)
 
@@ -134,12 +152,8 @@ def ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def save_linear_model(run: LinearRun, path: str) -> None:
     """Store weights, scaler statistics and the ordered feature list of a fitted model."""
-    spark = run.matrix.sparkSession
     write_table(run.weights, os.path.join(path, "weights"))
-    write_table(run.stats, os.path.join(path, "scalers"))
-    names = [(t, i, n) for t, ns in run.feature_names.items() for i, n in enumerate(ns)]
-    write_table(spark.createDataFrame(names, "target string, position int, feature string"),
-                os.path.join(path, "features"))
+    store_features(run.training, path)
 
 
 def load_linear_model(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -163,34 +177,38 @@ def save_reload(spark: SparkSession, root: str, out_dir: str | None = None) -> D
             .withColumn("same", F.col("before") == F.col("after")))
 
 
-def run_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Append one record per linear training run (one per target) to the run table.
+RUN_COLUMNS = ["run_name", "model", "target", "params", "rmse", "smape", "n_features", "features"]
+
 
-    Returns the rows this execution appended; reruns append again.
+def log_runs(ts: TrainingSet, predictions: DataFrame, model: str, params: dict[str, dict[str, str]],
+             table: str | None = None) -> DataFrame:
+    """Append one record for each target to the run table and return them.
+
+    ``predictions`` are unscaled test rows; their errors are pooled over areas
+    and horizons.  All runs of a shared folder go to one table, which only grows.
     """
-    out_dir = out_dir or run_dir(spark, "runs")
-    table = os.path.join(out_dir, "training_runs")
+    spark = predictions.sparkSession
+    table = table or lasting_dir(spark, "training_runs")
     execution = uuid.uuid4().hex
-    run = LinearRun(spark, root)
-    pred = run.predictions("test")
     err = F.col("pred") - F.col("actual")
-    scores = (pred.groupBy("target")
+    scores = (predictions.groupBy("target")
               .agg(F.sqrt(F.avg(err * err)).alias("rmse"),
                    F.avg(smape_term(F.col("actual"), F.col("pred"))).alias("smape")))
     meta = spark.createDataFrame(
-        [(t, len(ns), ns) for t, ns in run.feature_names.items()],
-        "target string, n_features int, features array<string>")
-    params = F.create_map(F.lit("intercept"), F.lit("true"), F.lit("solver"), F.lit("tsqr"),
-                          F.lit("weights"), F.lit("minimum-norm"), F.lit("horizons"), F.lit("3"))
-    rows = (scores.join(meta, "target")
-            .select(F.concat(F.lit("linear_"), F.col("target")).alias("run_name"),
-                    F.lit("linear").alias("model"), "target", params.alias("params"), "rmse",
-                    "smape", "n_features", "features", F.lit(execution).alias("execution_id"),
-                    F.current_timestamp().alias("logged_at")))
-    rows.write.mode("append").parquet(table)
-    return (spark.read.parquet(table).where(F.col("execution_id") == execution)
-            .select("run_name", "model", "target", "params", "rmse", "smape", "n_features",
-                    "features"))
+        [(t, {k: str(v) for k, v in own.items()}, len(ts.feature_names[t]), ts.feature_names[t])
+         for t, own in params.items()],
+        "target string, params map<string,string>, n_features int, features array<string>")
+    rows = scores.join(meta, "target").withColumns(
+        {"run_name": F.concat(F.lit(f"{model}_"), F.col("target")), "model": F.lit(model),
+         "execution_id": F.lit(execution), "logged_at": F.current_timestamp()})
+    rows.select(*RUN_COLUMNS, "execution_id", "logged_at").write.mode("append").parquet(table)
+    return spark.read.parquet(table).where(F.col("execution_id") == execution).select(*RUN_COLUMNS)
+
+
+def run_log(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Train the linear models and return the records appended to the run table, one for each target."""
+    run = LinearRun(spark, root)
+    return log_runs(run.training, run.predictions("test"), "linear", {t: LINEAR_PARAMS for t in run.feature_names}, table)
 
 
 # --- skill against persistence -------------------------------------------------------------

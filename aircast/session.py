@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "aircast", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A folder that later calls find again, for tables that grow and streams that resume.
+
+    With ``root``, each input folder gets its own.
+    """
+    shared_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    mark = f"-{zlib.crc32(os.path.abspath(root).encode()):08x}" if root else ""
+    return os.path.join(base, "aircast", f"{name}{mark}")
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a named input table below a data folder."""
     return os.path.join(root, f"{name}.parquet")
@@ -87,14 +99,8 @@ def spread(df, min_partitions: int | None = None):
     tables already scan as many splits and are returned unchanged, so the
     extra exchange only ever happens when the input is small.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def materialize(df):
