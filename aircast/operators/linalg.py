@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _r_of(block: np.ndarray) -> np.ndarray:
+def r_factor(block: np.ndarray) -> np.ndarray:
+    """The square triangular factor of a block of rows."""
     r = np.linalg.qr(block, mode="r")
     d = block.shape[1]
     if r.shape[0] < d:
@@ -71,7 +72,7 @@ def partial_factors(df: DataFrame, group_cols: Sequence[str], x: str, y: str,
                     n = prev[0] + len(g)
                 else:
                     n = len(g)
-                acc[key] = [n, _r_of(block), xs.shape[1], ys.shape[1]]
+                acc[key] = [n, r_factor(block), xs.shape[1], ys.shape[1]]
         rows = [list(key) + [part, n, p, h, r.ravel().tolist()]
                 for key, (n, r, p, h) in acc.items()]
         yield pd.DataFrame(rows, columns=schema.fieldNames())
@@ -79,7 +80,7 @@ def partial_factors(df: DataFrame, group_cols: Sequence[str], x: str, y: str,
     return df.select(*cols).mapInPandas(run, schema)
 
 
-def _combine(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+def combine_factors(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Stack and re-factor the R blocks of each group, in ``order`` so results are reproducible."""
     schema = df.schema
 
@@ -87,7 +88,7 @@ def _combine(df: DataFrame, keys: list[str], order: str) -> DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
         d = 1 + int(pdf["p"].iloc[0]) + int(pdf["h"].iloc[0])
         stacked = np.vstack([np.asarray(r, dtype=float).reshape(d, d) for r in pdf["r"]])
-        r = _r_of(stacked)
+        r = r_factor(stacked)
         out = pdf.iloc[:1].copy()
         out["n"] = int(pdf["n"].sum())
         out["r"] = [r.ravel().tolist()]
@@ -106,8 +107,8 @@ def combined_factors(df: DataFrame, group_cols: Sequence[str], x: str, y: str,
     """
     group_cols = list(group_cols)
     parts = partial_factors(df, group_cols, x, y, weight)
-    level1 = _combine(parts.withColumn("bucket", F.col("part") % fan_in), group_cols + ["bucket"], "part")
-    return _combine(level1.withColumn("part", F.col("bucket")), group_cols, "part").drop("part", "bucket")
+    level1 = combine_factors(parts.withColumn("bucket", F.col("part") % fan_in), group_cols + ["bucket"], "part")
+    return combine_factors(level1.withColumn("part", F.col("bucket")), group_cols, "part").drop("part", "bucket")
 
 
 def solve_min_norm(r: np.ndarray, n: int, p: int, rcond: float | None = None):
@@ -136,9 +137,13 @@ def least_squares(df: DataFrame, group_cols: Sequence[str], x: str = "features",
     ``n``, ``intercept`` and ``weights`` (array in feature order).  The
     solve runs per group on executors; nothing is collected.
     """
+    return solve_factors(combined_factors(df, group_cols, x, y, weight), group_cols, rcond)
+
+
+def solve_factors(factors: DataFrame, group_cols: Sequence[str], rcond: float | None = None) -> DataFrame:
+    """Least squares from the combined factor of each group."""
     group_cols = list(group_cols)
-    factors = combined_factors(df, group_cols, x, y, weight)
-    schema = T.StructType(_group_schema(df, group_cols) + [
+    schema = T.StructType(_group_schema(factors, group_cols) + [
         T.StructField("horizon", T.IntegerType()), T.StructField("n", T.LongType()),
         T.StructField("intercept", T.DoubleType()),
         T.StructField("weights", T.ArrayType(T.DoubleType()))])
