@@ -133,20 +133,21 @@ def last_year_lookup(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 
 # --- serving features ----------------------------------------------------------------------
 
-def serving_rows(recent: DataFrame, lookup: DataFrame, as_of: dt.date | list[dt.date],
+def serving_rows(recent: DataFrame, lookup: DataFrame, as_of: dt.date | list[dt.date] | None,
                  targets=POLLUTANTS) -> DataFrame:
-    """Unscaled feature arrays of ``as_of``, a day or several, per area and target; complete rows only.
+    """Unscaled feature arrays of ``as_of`` (a day, several, or all) per area and target; complete rows only.
 
     A row counts as complete only if ``recent`` has all seven days before it.
     """
-    days = as_of if isinstance(as_of, list) else [as_of]
+    asked = F.lit(True) if as_of is None else F.col("date").isin(as_of if isinstance(as_of, list) else [as_of])
     k = ["area_code"]
     lag_cols = list(dict.fromkeys(c for t in targets for c in spec_for(t).lag_columns))
     wide = recent.select(*k, "date", *PANEL_NUMERIC, *cyclical_columns(F.col("date")),
                          *win.lag_columns(k, "date", lag_cols, 7),
                          *win.moving_average_columns(k, "date", lag_cols, 7),
                          F.lag("date", 7).over(win.series_window(k, "date")).alias("_week_ago"))
-    day = wide.where(F.col("date").isin(days) & (F.col("_week_ago") == F.date_sub("date", 7))).join(lookup, ["area_code", "date"], "left")
+    day = (wide.where(asked & (F.col("_week_ago") == F.date_sub("date", 7)))
+           .join(lookup, ["area_code", "date"], "left"))
     out = None
     for t in targets:
         names = spec_for(t).feature_names()
