@@ -26,6 +26,8 @@ VECTORS = 1 << 15
 SIZE = 32
 POOLED = 2 * SIZE + 1
 NONZERO = 2
+#: Tokens whose vectors are held at once.
+SLICE = 1 << 15
 REACH = 2  # neighbours on either side
 #: Frequent tokens count less in the mean: weight RARE / (RARE + share of all tokens).
 RARE = 1e-3
@@ -73,15 +75,14 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for block in blocks(batch.column(0)):
             tokens, at = _tokens(block)
             times += np.bincount(tokens, minlength=VECTORS)
-            document = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            into, what = [], []
-            for k in range(1, REACH + 1):
-                inside = document[k:] == document[:-k]
-                a, b = tokens[:-k][inside], tokens[k:][inside]
-                for x, y in ((a, b), (b, a)):
-                    into.append((x[:, None] * SIZE + places[y]).ravel())
-                    what.append(signs[y].ravel())
-            sums += np.bincount(np.concatenate(into), np.concatenate(what), VECTORS * SIZE)
+            document = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(at))
+            for first in range(0, len(tokens), SLICE):
+                for k in range(1, REACH + 1):
+                    to = min(first + SLICE, len(tokens) - k)
+                    inside = document[first + k:to + k] == document[first:to]
+                    a, b = tokens[first:to][inside], tokens[first + k:to + k][inside]
+                    for x, y in ((a, b), (b, a)):
+                        sums += np.bincount((x[:, None] * SIZE + places[y]).ravel(), signs[y].ravel(), VECTORS * SIZE)
     met = np.flatnonzero(times)
     sums = sums.reshape(VECTORS, SIZE)[met].astype(np.int64)
     yield pa.record_batch([pa.array(met), pa.array(times[met]), pa.array([x.tobytes() for x in sums], pa.binary())],
@@ -120,17 +121,25 @@ def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     out = np.zeros((len(column), POOLED))
     for block in blocks(column):
         tokens, at = _tokens(block)
+        total, sums = np.zeros(len(block)), np.zeros((len(block), POOLED))
         filled = np.flatnonzero(np.diff(at))
-        if len(filled):
-            found = vectors[tokens]
+        for first in range(0, len(tokens), SLICE):  # a long text has its numbers added up slice by slice
+            to = min(first + SLICE, len(tokens))
+            own = filled[(at[filled] < to) & (at[filled + 1] > first)]
+            begin = np.maximum(at[own], first) - first
+            found = vectors[tokens[first:to + 1]]
+            alike = np.zeros(to - first)
+            alike[:len(found) - 1] = np.einsum("ij,ij->i", found[1:, :SIZE], found[:-1, :SIZE])
+            ends = at[own + 1] - 1 - first
+            alike[ends[ends < to - first]] = 0  # the last word of a text has no next one
+            found = found[:to - first]
             weight = found[:, SIZE:]
-            total = np.add.reduceat(weight, at[filled], dtype=np.float64)
-            mean = np.add.reduceat(found[:, :SIZE] * weight, at[filled], dtype=np.float64) / total
-            square = np.add.reduceat(found[:, :SIZE] ** 2 * weight, at[filled], dtype=np.float64) / total
-            alike = np.append(np.einsum("ij,ij->i", found[1:, :SIZE], found[:-1, :SIZE]), 0)
-            alike[at[1:][filled] - 1] = 0  # the last word of a text has no next one
-            alike = np.add.reduceat(alike, at[filled], dtype=np.float64) / np.diff(at)[filled]
-            out[block.first + filled] = np.hstack([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), alike[:, None]])
+            total[own] += np.add.reduceat(weight[:, 0], begin, dtype=np.float64)
+            sums[own] += np.hstack([np.add.reduceat(x, begin, dtype=np.float64) for x in
+                                    (found[:, :SIZE] * weight, found[:, :SIZE] ** 2 * weight, alike[:, None])])
+        mean, square = (sums[filled, k * SIZE:(k + 1) * SIZE] / total[filled, None] for k in (0, 1))
+        alike = sums[filled, 2 * SIZE:] / np.diff(at)[filled, None]
+        out[block.first + filled] = np.hstack([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), alike])
     return out
 
 
