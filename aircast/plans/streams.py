@@ -1,7 +1,8 @@
 """Streaming jobs over the landed tables of a data folder.
 
-Each job streams one landed table with ``availableNow`` into fresh output
-tables below the shared folder and returns the final table.
+Each job streams what has landed since its last call (``availableNow``) into tables
+below the shared folder and returns the current table.  Tables and progress are kept
+for each input folder, so a later call, or one after a crash, resumes.
 """
 
 from __future__ import annotations
@@ -14,28 +15,28 @@ from pyspark.sql import functions as F
 
 from aircast.plans import live, serving
 from aircast.plans.training import LinearRun
-from aircast.session import materialize, run_dir
+from aircast.session import lasting_dir, materialize
 from aircast.streaming.jobs import (ForecastIssuer, ReadingsTables, landed_schema, landed_stream,
                                    run_available, stream_readings, stream_weather)
 
 
 def readings_daily_mean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Pooled 09:00-to-09:00 daily means kept current from the readings stream."""
-    tables = stream_readings(spark, root, out_dir or run_dir(spark, "stream-readings"),
+    tables = stream_readings(spark, root, out_dir or lasting_dir(spark, "stream-readings", root),
                              pattern="readings.parquet")
     return tables.daily_means(spark)
 
 
 def readings_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The hourly latest-revision table kept current from the readings stream."""
-    tables = stream_readings(spark, root, out_dir or run_dir(spark, "stream-readings"),
+    tables = stream_readings(spark, root, out_dir or lasting_dir(spark, "stream-readings", root),
                              pattern="readings.parquet")
     return tables.latest(spark)
 
 
 def weather_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The daily feed weather table kept current from the response stream."""
-    tables = stream_weather(spark, root, out_dir or run_dir(spark, "stream-weather"),
+    tables = stream_weather(spark, root, out_dir or lasting_dir(spark, "stream-weather", root),
                             pattern="weather_responses.parquet")
     return tables.current(spark)
 
@@ -46,7 +47,7 @@ def forecast_issue(spark: SparkSession, root: str, out_dir: str | None = None) -
     The pooled linear model and the year-ago panel are prepared once; each
     batch updates the daily pollution table that the features are built from.
     """
-    out_dir = out_dir or run_dir(spark, "stream-forecasts")
+    out_dir = out_dir or lasting_dir(spark, "stream-forecasts", root)
     run = LinearRun(spark, root)
     feed = live.feed_units(spark, root, "truncate")
     year_ago = materialize(serving.last_year_panel(spark, root))

@@ -77,7 +77,7 @@ def lasting_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     """
     shared_dir(spark)
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    mark = f"-{zlib.crc32(os.path.abspath(root).encode()):08x}" if root else ""
+    mark = f"-{zlib.crc32(root.rstrip('/').encode()):08x}" if root else ""
     return os.path.join(base, "aircast", f"{name}{mark}")
 
 

@@ -48,6 +48,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or the first one that fits a pattern, is a folder."""
+    fs, hpath = _located(spark, pattern)
+    found = fs.globStatus(hpath)
+    return bool(found) and found[0].isDirectory()
+
+
 def _mark(spark: SparkSession, folder: str, name: str) -> None:
     fs, hpath = _located(spark, os.path.join(folder, name))
     fs.create(hpath, True).close()

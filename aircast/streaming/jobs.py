@@ -12,19 +12,26 @@ from pyspark.sql import functions as F
 from aircast.functions.scalars import offset_day
 from aircast.sources import readings as rd
 from aircast.sources import weather
-from aircast.sources.sinks import incoming_replaces, merge_partitions, table_exists
+from aircast.sources.sinks import incoming_replaces, is_folder, merge_partitions, table_exists
 from aircast.spec import FEED_FIELDS
 
 HOURLY_KEY = ["station_code", "formula", "measured_at"]
 
 
+def _landed(reader, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Read the files named like ``pattern`` in ``folder``, or all files of the tables with such names."""
+    if is_folder(spark, os.path.join(folder, pattern)):
+        return reader.parquet(os.path.join(folder, pattern))
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
+
+
 def landed_stream(spark: SparkSession, folder: str, pattern: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files named like ``pattern`` in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Landed tables named like ``pattern`` as a stream, be they single files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return _landed(reader, spark, folder, pattern)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -106,8 +113,8 @@ def stream_readings(spark: SparkSession, folder: str, out_dir: str, pattern: str
 
 
 def landed_schema(spark: SparkSession, folder: str, pattern: str):
-    """Schema of the landed files matching ``pattern`` (read from their footers)."""
-    return spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    """Schema of the landed tables named like ``pattern`` (read from their footers)."""
+    return _landed(spark.read, spark, folder, pattern).schema
 
 
 # --- weather responses ----------------------------------------------------------------------
