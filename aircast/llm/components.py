@@ -32,7 +32,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             a, b = top(a), top(b)
             parent[max(a, b)] = min(a, b)
-        if len(parent) >= AT_ONCE:
+        if len(parent) >= 2 * AT_ONCE + 20_000:  # the nodes of so many links, and a batch
             yield found()
             parent.clear()
     yield found()
@@ -63,11 +63,14 @@ def _settled(links: DataFrame) -> bool:
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the long pairs ``links`` that is not its component's smallest.
 
-    Rounds go on until every node is linked to its component's smallest.  The
-    table of links doesn't grow, and the number of rounds follows the logarithm
-    of the longest chain.
+    The number of tasks follows the number of links.  What one task can hold
+    is settled at once.  Beyond that, rounds go on until every node is linked to its
+    component's smallest.  The table of links doesn't grow, and the number of
+    rounds follows the logarithm of the longest chain.
     """
-    links = written(links.mapInArrow(_contract, "node long, root long").distinct(), "components")
-    while not _settled(links):
-        links = written(_closer(links).mapInArrow(_contract, "node long, root long").distinct(), "components")
-    return links
+    tasks = -(-links.count() // AT_ONCE)
+    if tasks > 1:
+        links = written(links.mapInArrow(_contract, "node long, root long").distinct(), "components")
+        while (tasks := -(-links.count() // AT_ONCE)) > 1 and not _settled(links):
+            links = written(_closer(links).mapInArrow(_contract, "node long, root long").distinct(), "components")
+    return links if tasks > 1 else written(links.coalesce(1).mapInArrow(_contract, "node long, root long"), "components")

@@ -53,7 +53,9 @@ CELLS = 128
 RUNS_A_CELL = 4
 
 Batches = Iterator[pa.RecordBatch]
-_ENTRY = ["run", "part", "id", "n", "position"]
+#: Words of 64 bits that tell, for each of as many groups of runs, whether the set holds an odd number of them.
+PARITY = ["odd_0", "odd_1", "odd_2", "odd_3"]
+_ENTRY = ["run", "part", "id", "n", "position", *PARITY]
 #: Parts an entry of a split list plays where all its pairs are compared; entries of other lists have 0.
 ASKS, ANSWERS, ANSWERS_ALL = 1, 2, 3
 
@@ -77,6 +79,14 @@ def _difference(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.abs(x - y).sum())
 
 
+def _parity(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, a row of ``PARITY`` words; ``flat`` holds the runs of all sets, ``sizes`` their numbers."""
+    bits = 64 * len(PARITY)
+    group = np.repeat(np.arange(len(sizes)) * bits, sizes) + (flat >> np.uint64(32)).astype(np.int64) % bits
+    odd = np.bincount(group, minlength=len(sizes) * bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, len(PARITY))
+
+
 def _profiles(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -147,10 +157,11 @@ def _prefixes(width: int, share: Fraction, wanted, common, long) -> Callable[[Ba
             total = int(lengths.sum())
             position = np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             runs, owner = np.concatenate(parts).view(np.int64), np.repeat(ids, lengths)
+            odd = np.repeat(_parity(flat, sizes), lengths, axis=0)
             yield pa.record_batch(
                 [pa.array(runs), pa.array(part(runs, owner)), pa.array(owner),
-                 pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(position.astype(np.int32))],
-                names=_ENTRY)
+                 pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(position.astype(np.int32)),
+                 *(pa.array(odd[:, k].copy()) for k in range(len(PARITY)))], names=_ENTRY)
     return run
 
 
@@ -191,7 +202,8 @@ def _lists(share: Fraction) -> Callable[[Batches], Batches]:
             yield pa.record_batch([pa.array(e[c]) for c in _ENTRY], names=_ENTRY)
             pairs = _neighbours(e, share, SHUFFLES, 1)
             nothing = pa.nulls(pairs.num_rows, pa.int32())
-            yield pa.record_batch([pairs.column("b"), nothing, pairs.column("a"), nothing, nothing], names=_ENTRY)
+            yield pa.record_batch([pairs.column("b"), nothing, pairs.column("a"), nothing, nothing,
+                                   *[pa.nulls(pairs.num_rows, pa.int64())] * len(PARITY)], names=_ENTRY)
     return run
 
 
@@ -199,11 +211,15 @@ def _reachable(e: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, share: Fr
     """Whether two sets can still link if the list of entries ``a`` and ``b`` is the first that they share.
 
     Nothing before their positions is then in both sets.  A pair that fails
-    here but shares an earlier list is judged there.
+    here but shares an earlier list is judged there.  Wherever one set has an odd
+    number of a group's runs and the other an even one, at least one run is in
+    only one of them, and similar sets have few such runs.
     """
     n, m = e["n"][a].astype(np.int64), e["n"][b].astype(np.int64)
     most = np.minimum(n - e["position"][a], m - e["position"][b])
-    return most * (share.numerator + share.denominator) >= share.numerator * (n + m)
+    apart = sum(np.bitwise_count((e[k][a] ^ e[k][b]).view(np.uint64)).astype(np.int64) for k in PARITY)
+    both = share.numerator + share.denominator
+    return (most * both >= share.numerator * (n + m)) & (apart * both <= (share.denominator - share.numerator) * (n + m))
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -261,7 +277,7 @@ def _block_pairs(labelled: DataFrame, block: int) -> DataFrame:
     pieces = (split.join(F.broadcast(sizes), "run")
               .withColumn("role", F.explode(F.when(outside, F.concat(asks, answers)).otherwise(answers)))
               .select(F.xxhash64("run", "role.i", "role.j").alias("run"), F.col("role.part").alias("part"),
-                      "id", "n", "position", "root"))
+                      "id", "n", "position", *PARITY, "root"))
     return labelled.where("part = 0").unionByName(pieces)
 
 
@@ -367,7 +383,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, width: int = 5,
     common = send(membership(repeats, F.col("run")))
     split = repeats.where(F.col("times") > LONG).orderBy("run").toPandas()
     long = send((split["run"].to_numpy(np.int64), -(-split["times"].to_numpy(np.int64) // LONG).astype(np.uint64)))
-    entry = "run long, part int, id long, n int, position int"
+    entry = ", ".join(["run long, part int, id long, n int, position int", *(f"{k} long" for k in PARITY)])
     order = ["n", "position", "id"]
     index = written(known.mapInArrow(_prefixes(width, share, wanted, common, long), entry)
                     .repartition("run", "part").sortWithinPartitions("run", "part", *order)
