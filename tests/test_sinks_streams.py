@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aircast.sources.readings import latest_revision, normalized_readings
 from aircast.sources.sinks import incoming_replaces, latest_wins, merge_partitions
 from aircast.operators.aggregates import offset_day_mean
+from aircast.plans import streams
 from aircast.streaming.jobs import ReadingsTables, landed_stream, run_available
 
 
@@ -110,3 +111,20 @@ def test_weather_stream_with_restart_equals_batch(spark, small, workdir):
     failed = tables.failed(spark)
     n_failed = responses.where(F.col("http_status") != 200).count()
     assert (failed.count() if failed is not None else 0) == n_failed
+
+
+def test_streams_resume_and_read_folders_of_part_files(spark, workdir):
+    """A second call takes up only what has landed since, be the table one file or a folder."""
+    start = dt.datetime(2024, 7, 1, 12)
+    def rows(first, last):
+        return spark.createDataFrame(
+            [(i, "A", f"s{i % 3}", "NO2", start + dt.timedelta(hours=i // 3), float(i), "µg/m³", start + dt.timedelta(days=2, hours=i))
+             for i in range(first, last)], "reading_id long, area_code string, station_code string, formula string, "
+            "measured_at timestamp, value double, unit string, received_at timestamp").repartition(2)
+    path = os.path.join(workdir, "readings.parquet")
+    for first, last in ((0, 90), (60, 150)):  # the second landing repeats a third of the first
+        rows(first, last).write.mode("append").parquet(path)
+        found = {tuple(r) for r in streams.readings_daily_mean(spark, workdir).collect()}
+        expected = offset_day_mean(latest_revision(normalized_readings(spark.read.parquet(path))))
+        assert found == {tuple(r) for r in expected.select("area_code", "formula", "date", "value", "n_readings").collect()}
+    assert {tuple(r) for r in streams.readings_daily_mean(spark, workdir).collect()} == found
