@@ -5,6 +5,9 @@ keeps only the sign of each coordinate, and one number says how well those
 signs point along the vector.  From a code and a query follow an estimate of
 their cosine and a bound on its error.  Only vectors that may be among the
 nearest by that bound are compared in full.
+
+Queries and vectors meet in a grid of bounded parts.  A part reranks what its
+bounds leave open, so all that leaves it is the nearest few of each query.
 """
 
 from __future__ import annotations
@@ -20,9 +23,12 @@ from aircast.llm.storage import written
 
 #: Bits of a code.  Vectors with fewer numbers are spread over as many, which narrows the error.
 CODE_BITS = 512
-#: Vectors in a block of codes, and queries that are compared with it at once.
-CODES_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+#: Numbers in the vectors that one task compares with each other, on either side (8 MB).
+NUMBERS_PER_PART = 1 << 20
+#: Queries and codes compared at once within a task, and pairs reranked at once.
+QUERIES_AT_ONCE = 512
+CODES_AT_ONCE = 8192
+PAIRS_AT_ONCE = 1 << 15
 #: Width of the error bound in standard deviations: higher loses fewer neighbours and compares more.
 BOUND = 2.0
 SEED = 43
@@ -66,53 +72,67 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows ** 2).sum(1, keepdims=True))
 
 
-def _codes(batches: Batches) -> Batches:
-    """Pack the vectors of one dimension that a batch holds into blocks of codes."""
+def _with_codes(batches: Batches) -> Batches:
+    """Add each vector's code and how far along the vector it points."""
     for batch in batches:
         sizes = batch.column("size").to_numpy()
+        bits, along = np.empty(len(sizes), object), np.ones(len(sizes))
         for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            bits, along = encode(_unit(_matrix(part.column("vector"), size)), rotation(size))
-            ids = part.column("class").to_numpy()
-            for at in range(0, len(ids), CODES_PER_BLOCK):
-                cut = slice(at, at + CODES_PER_BLOCK)
-                yield pa.record_batch([pa.array([size], pa.int32()), pa.array([ids[cut].tobytes()], pa.binary()),
-                                       pa.array([bits[cut].tobytes()], pa.binary()),
-                                       pa.array([along[cut].tobytes()], pa.binary())],
-                                      names=["size", "ids", "bits", "along"])
-
-
-def _candidates(k: int) -> Callable[[Batches], Batches]:
-    """For each pair of a query block and a code block, the codes that may be among a query's k nearest."""
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in batch.to_pylist():
-                size = row["size"]
-                ids, along = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["along"])
-                bits = np.frombuffer(row["bits"], np.uint8).reshape(len(ids), -1)
-                cosine, error = estimate(_unit(np.array(row["vectors"], np.float64)), bits, along, rotation(size))
-                least, most = cosine - error, cosine + error
-                if len(ids) > k:
-                    cut = np.partition(least, len(ids) - k, axis=1)[:, len(ids) - k]
-                    q, c = np.nonzero(most >= cut[:, None])
-                else:
-                    q, c = np.nonzero(np.ones_like(most, bool))
-                yield pa.record_batch([pa.array(np.array(row["queries"], np.int64)[q]), pa.array(ids[c]),
-                                       pa.array(least[q, c].astype(np.float64)), pa.array(most[q, c].astype(np.float64))],
-                                      names=["query", "class", "least", "most"])
-    return run
+            own = np.flatnonzero(sizes == size)
+            for at in range(0, len(own), CODES_AT_ONCE):
+                rows = own[at:at + CODES_AT_ONCE]
+                packed, along[rows] = encode(_unit(_matrix(batch.column("vector").take(pa.array(rows)), size)), rotation(size))
+                bits[rows] = [x.tobytes() for x in packed]
+        yield pa.record_batch([*batch.columns, pa.array(bits, pa.binary()), pa.array(along)],
+                              names=[*batch.schema.names, "bits", "along"])
 
 
-def _cosines(batches: Batches) -> Batches:
-    for batch in batches:
-        score = np.zeros(batch.num_rows)
-        sizes = batch.column("size").to_numpy()
-        for size in np.unique(sizes):
-            own = pa.array(sizes == size)
-            a, b = (_unit(_matrix(batch.column(c).filter(own), size)) for c in ("asked", "vector"))
-            score[sizes == size] = np.clip((a * b).sum(1), -1, 1)
-        yield pa.record_batch([batch.column("query"), batch.column("class"), pa.array(score)],
-                              names=["query", "class", "score"])
+def best_of(queries: np.ndarray, units: np.ndarray, ids: np.ndarray, bits: np.ndarray, along: np.ndarray,
+            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest vectors of each unit query: query row, id and cosine, nearest first and ties to the smaller id.
+
+    A code is passed over if even the most that its estimate allows falls short of the k-th best cosine so far.
+    """
+    turn = rotation(units.shape[1])
+    row, found, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    cut = np.full(len(queries), -np.inf)
+    for at in range(0, len(ids), CODES_AT_ONCE):
+        part = slice(at, at + CODES_AT_ONCE)
+        cosine, error = estimate(queries, bits[part], along[part], turn)
+        own = units[part]
+        few = min(k, len(own))
+        likely = np.argpartition(cosine, len(own) - few, axis=1)[:, len(own) - few:]
+        if few == k:
+            cut = np.maximum(cut, np.einsum("qd,qkd->qk", queries, own[likely]).min(1))
+        open_ = cosine + error >= cut[:, None]
+        np.put_along_axis(open_, likely, True, axis=1)
+        q, c = np.nonzero(open_)
+        exact = [(queries[q[i:i + PAIRS_AT_ONCE]] * own[c[i:i + PAIRS_AT_ONCE]]).sum(1) for i in range(0, len(q), PAIRS_AT_ONCE)]
+        row, found = np.concatenate([row, q]), np.concatenate([found, ids[part][c]])
+        score = np.clip(np.concatenate([score, *exact]), -1, 1)
+        order = np.lexsort((found, -score, row))
+        row, found, score = row[order], found[order], score[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        row, found, score = (x[place < k] for x in (row, found, score))
+        last = place[place < k] == k - 1
+        cut[row[last]] = score[last]
+    return row, found, score
+
+
+def _nearest_in_part(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(queries: pa.Table, codes: pa.Table) -> pa.Table:
+        out = []
+        if len(queries) and len(codes):
+            size = codes.column("size")[0].as_py()
+            asked, units = (_unit(_matrix(t.column("vector").combine_chunks(), size)) for t in (queries, codes))
+            bits = np.frombuffer(b"".join(codes.column("bits").to_pylist()), np.uint8).reshape(len(codes), -1)
+            ids, along, names = (t.column(c).to_numpy() for t, c in ((codes, "class"), (codes, "along"), (queries, "class")))
+            for at in range(0, len(asked), QUERIES_AT_ONCE):
+                row, found, score = best_of(asked[at:at + QUERIES_AT_ONCE], units, ids, bits, along, k)
+                out.append(pa.table({"query": names[at + row], "class": found, "score": score}))
+        return pa.concat_tables(out) if out else pa.schema(
+            [("query", pa.int64()), ("class", pa.int64()), ("score", pa.float64())]).empty_table()
+    return run
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
@@ -135,31 +155,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     classes = written(rows.select("id", "vector").withColumn("place", place).where(F.col("place") <= k + 1)
                       .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("members"))
-                      .select(F.col("members")[0].alias("class"), F.size("vector").alias("size"), "vector", "members"),
-                      "vector-classes")
+                      .select(F.col("members")[0].alias("class"), F.size("vector").alias("size"), "vector", "members")
+                      .mapInArrow(_with_codes, "class long, size int, vector array<double>, members array<long>, "
+                                               "bits binary, along double"), "vector-classes")
     asked = written(rows.where("asks").join(classes.select("vector", "class", "size"), "vector")
                     .select("id", "class", "size", "vector"), "queries")
     queries = asked.select("class", "size", "vector").dropDuplicates(["class"])
 
-    codes = written(classes.select("class", "size", "vector")
-                    .mapInArrow(_codes, "size int, ids binary, bits binary, along binary"), "vector-codes")
-    counts = queries.groupBy("size").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("groups"))
-    blocks = (queries.join(counts, "size")
-              .groupBy("size", F.pmod(F.xxhash64("class"), F.col("groups")).alias("group"))
-              .agg(F.collect_list(F.struct("class", "vector")).alias("q"))
-              .select("size", F.col("q.class").alias("queries"), F.col("q.vector").alias("vectors")))
-    # Both sides of this join are blocks: thousands of codes a row, and all queries in few rows.
-    found = written(codes.repartition(F.xxhash64("ids")).join(blocks, "size")
-                    .mapInArrow(_candidates(k + 1), "query long, class long, least double, most double"), "candidates")
-
-    order = Window.partitionBy("query").orderBy(F.desc("least"))
-    cut = (found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
-           .groupBy("query").agg(F.min("least").alias("cut"), F.count("*").alias("n")))
-    close = found.join(cut, "query").where((F.col("most") >= F.col("cut")) | (F.col("n") <= k)).select("query", "class")
-    exact = (close.join(queries.select(F.col("class").alias("query"), F.col("vector").alias("asked")), "query")
-             .join(classes.select("class", "size", "vector"), "class")
-             .select("query", "class", "size", "asked", "vector")
-             .mapInArrow(_cosines, "query long, class long, score double"))
+    def parts(df: DataFrame) -> int:
+        return -(-(df.agg(F.sum("size")).first()[0] or 1) // NUMBERS_PER_PART)
+    # Every part of the queries meets every part of the vectors once, each pair of parts in a group of its own.
+    across, down = parts(queries), parts(classes)
+
+    def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64("class"), F.lit(count)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
+    grid = ["size", "across", "down"]
+    found = written(dealt(queries, "across", across, "down", down).groupBy(*grid)
+                    .cogroup(dealt(classes.drop("members"), "down", down, "across", across).groupBy(*grid))
+                    .applyInArrow(_nearest_in_part(k + 1), "query long, class long, score double"), "nearest-in-parts")
+    near = Window.partitionBy("query").orderBy(F.desc("score"), "class")
+    exact = found.withColumn("place", F.row_number().over(near)).where(F.col("place") <= k + 1).drop("place")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     answers = (exact.join(classes.select("class", "members"), "class")
                .select("query", "score", F.explode("members").alias("id"))

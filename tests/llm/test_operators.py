@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aircast.llm import jaccard, packing, warc, words
+from aircast.llm import jaccard, neighbours, packing, warc, words
 from aircast.llm.components import components
 from aircast.llm.files import read
 from aircast.llm.jaccard import similar_documents
@@ -173,6 +173,21 @@ def test_nearest_equals_brute_force_with_ties_and_bad_vectors(spark):
         assert all(abs(s - unit[v] @ unit[q]) < 1e-9 for v, s in found.values()) and sorted(found) == [1, 2, 3, 4, 5]
     assert hits >= 0.9 * 5 * len(got)
     assert [got[40][k][0] for k in range(1, 6)] == [41, 42, 43, 44, 45]
+    assert nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_nearest_does_not_depend_on_the_parts(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    data = [(i, [float(x) for x in rng.normal(size=16 if i % 3 else 5)]) for i in range(400)]
+    rows = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    whole = nearest(rows, F.col("vec_id") % 8 == 0, 3).collect()
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_PART", 400)
+    monkeypatch.setattr(neighbours, "CODES_AT_ONCE", 7)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 3)
+    split = nearest(rows, F.col("vec_id") % 8 == 0, 3).collect()
+    key = lambda r: (r.query_id, r.rank)
+    same = sum(a.vec_id == b.vec_id for a, b in zip(sorted(whole, key=key), sorted(split, key=key)))
+    assert len(whole) == len(split) == 150 and same >= 0.95 * 150
 
 
 def test_mix_meets_targets(spark):
