@@ -32,9 +32,8 @@ SENTENCES = {
     "gpl-received": "you should have received a copy of the gnu general public license along with this program",
     "bsd-conditions": "redistribution and use in source and binary forms with or without modification are permitted "
                       "provided that the following conditions are met",
-    "bsd-no-endorsement": "neither the name of the copyright holder nor the names of its contributors may be used to "
-                          "endorse or promote products derived from this software without specific prior written permission",
-    "mpl2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "bsd-no-endorsement": "endorse or promote products derived from this software without specific prior written permission",
+    "mpl2": "this source code form is subject to the mozilla public license v 2 0",
     "cc-by-nc4": "licensed under cc by nc 4 0",
     "cc-by4": "licensed under cc by 4 0",
     "cc-by-sa4": "licensed under cc by sa 4 0",
@@ -46,6 +45,13 @@ SENTENCES = {
     "0bsd-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
                   "hereby granted",
     "unlicense": "this is free and unencumbered software released into the public domain",
+    "apache2-title": "apache license version 2 0 january 2004",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl2-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "mpl2-title": "mozilla public license version 2 0 1 definitions",
 } | {
     f"{short}{version[0]}-header": f"gnu {kind}general public license as published by the free software foundation "
                                    f"either version {version} of the license"
@@ -121,14 +127,19 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("0BSD", ["0bsd-grant"]),
     ("Unlicense", ["unlicense"]),
+    *((licence, [f"{short}-title"]) for licence, short in (
+        ("Apache-2.0", "apache2"), ("GPL-2.0", "gpl2"), ("GPL-3.0", "gpl3"), ("LGPL-2.1", "lgpl2"), ("LGPL-3.0", "lgpl3"),
+        ("AGPL-3.0", "agpl3"), ("MPL-2.0", "mpl2"))),
     *((name, [f"named-{name}"]) for name in sorted(set(NAMES.values()))),
 ]
 
-#: A text without any of these words has no known sentence.
-CLUES = ("licens", "cc by", "cc-by", "copyright", "redistribution", "warranty", "rights reserved", "hereby",
-         "unencumbered", "released under", "distributed under", "available under", "published under", "provided under")
+#: Every known sentence and grant has one of these words.  None spans a gap, so line breaks can't hide them.
+CLUES = ("licen", "under", "subject", "copyright", "redistribution", "warranty", "reserved", "hereby", "unencumbered",
+         "endorse")
 
-_GRANT = "(?:licensed|released|distributed|available|published|provided) under (?:the )?"
+_GRANT = "(?:(?:licensed|released|distributed|available|published|provided) under|subject to) (?:the )?"
+#: Words before a grant that take it back.
+_DENIED = "(?:not|never|n t|no longer)(?: be| been| currently| yet)? "
 _SPDX = "spdx license identifier "
 
 
@@ -143,10 +154,13 @@ def plain(text: Column) -> Column:
 
 def known_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order; ``named-`` and the licence for one given by name."""
-    words = F.regexp_replace(plain(text), "under (?:the )?terms (?:and conditions )?of ", "under ")
+    # "License: MIT" and "license = MIT" say the same as an SPDX line.
+    words = plain(F.regexp_replace(F.lower(text), r"(?<![\p{L}\p{N}-])licen[sc]e[\"']?\s*[:=]", f" {_SPDX}"))
+    words = F.regexp_replace(words, "(?<![^ ])licence", "license")
+    words = F.regexp_replace(words, "(under|subject to) (?:the )?terms (?:and conditions )?of ", "$1 ")
     for _ in range(2):  # each choice of an SPDX expression counts as a line of its own
         words = F.regexp_replace(words, f"({_SPDX}{_any(NAMES)}(?: only| or later)?) (?:or|and) (?={_any(NAMES)})", f"$1 {_SPDX}")
-    known = f"(?<![^ ])(?<!not )(?:{_any(SENTENCES.values())}|(?:{_GRANT}|{_SPDX}){_any(NAMES)})"
+    known = f"(?<![^ ])(?<!{_DENIED})(?:{_any(SENTENCES.values())}|(?:{_GRANT}|{_SPDX}){_any(NAMES)})"
     sentences = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
     names = F.create_map(*(F.lit(x) for name, licence in NAMES.items() for x in (name, f"named-{licence}")))
     return F.transform(F.regexp_extract_all(words, F.lit(known), F.lit(0)), lambda x: F.coalesce(
@@ -158,7 +172,8 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns one row per input row: the id, ``sentences`` (identifiers of the
     known sentences in order) and ``licences`` (distinct, in the order of the
-    text).  Both are empty for a text that is null or states none.
+    text).  Both are empty for a text that is null or states none.  Reserved
+    rights make a text proprietary only if it states no other licence.
     """
     text, low = F.col(text_column), F.lower(F.col(text_column))
     clue = low.contains(CLUES[0])
@@ -170,8 +185,8 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sequence = F.concat_ws("", F.transform("sentences", lambda x: F.concat(F.lit("|"), x, F.lit("|"))))
     for name, sentences in RULES:
         sequence = F.replace(sequence, F.lit("".join(f"|{x}|" for x in sentences)), F.lit(f"<{name}>"))
+    stated = F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"), F.lit(1)))
     return (docs.select(F.col(id_column), found.alias("sentences"))
-            .select(id_column, "sentences",
-                    F.when(F.size("sentences") > 0,
-                           F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"), F.lit(1))))
-                    .otherwise(nothing).alias("licences")))
+            .select(id_column, "sentences", F.when(F.size("sentences") > 0, stated).otherwise(nothing).alias("licences"))
+            .withColumn("licences", F.when(F.size("licences") > 1, F.array_remove("licences", "Proprietary"))
+                        .otherwise(F.col("licences"))))
