@@ -119,12 +119,19 @@ class LanguageModel:
         return (phrases * self.bits[:, None] / np.maximum(sizes, 1)).T
 
 
+def _share(text: bytes, size: int, pick: int) -> bytes:
+    """``size`` bytes of a text from a place that ``pick`` chooses, or all of a shorter one."""
+    at = pick % max(1, len(text) - size + 1)
+    return text[at:at + size]
+
+
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Build a model from labelled texts.
 
     Each language's reference joins equal shares of ``REFERENCE_DOCUMENTS``
-    texts picked by a hash of the text, ``REFERENCE_BYTES`` in all.  Null and
-    blank texts and null languages are left out.
+    texts, ``REFERENCE_BYTES`` in all.  A hash of the text picks it and the
+    place its share is taken from, so common openings and endings don't stand
+    for a language.  Null and blank texts and null languages are left out.
     """
     text, language = F.col(text_column), F.col(language_column).cast("string")
     rows = (labelled.where(text.rlike(r"\p{L}") & language.isNotNull())
@@ -132,19 +139,20 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     order = Window.partitionBy("language").orderBy("pick")
     picks = (rows.select("language", "pick").distinct()
              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= REFERENCE_DOCUMENTS))
+    start = (F.pmod("pick", F.greatest(F.length("text") - REFERENCE_BYTES, F.lit(0)) + 1) + 1).cast("int")
     # Copies of a text count once.  The picks are few for each language, so they can go to every task.
     rows = (rows.join(F.broadcast(picks), ["language", "pick"]).groupBy("language", "pick", "place")
-            .agg(F.min(F.substring("text", 1, REFERENCE_BYTES)).alias("part")).collect())
-    texts: dict[str, list[bytes]] = {}
+            .agg(F.min(F.substring("text", start, F.lit(REFERENCE_BYTES))).alias("part")).collect())
+    texts: dict[str, list[tuple[int, bytes]]] = {}
     for r in sorted(rows, key=lambda r: (r.language, r.place)):
-        texts.setdefault(r.language, []).append(r.part.encode())
+        texts.setdefault(r.language, []).append((r.pick, r.part.encode()))
     references = {}
     for name, parts in texts.items():
         share = max(1, REFERENCE_BYTES // len(parts))
         # Short texts leave room, which the longer ones fill.
-        while sum(len(p[:share]) for p in parts) < REFERENCE_BYTES and share < REFERENCE_BYTES:
+        while sum(min(len(p), share) for _, p in parts) < REFERENCE_BYTES and share < REFERENCE_BYTES:
             share *= 2
-        references[name] = b"\n".join(p[:share] for p in parts)[:REFERENCE_BYTES]
+        references[name] = b"\n".join(_share(p, share, pick) for pick, p in parts)[:REFERENCE_BYTES]
     return LanguageModel.build(references)
 
 
