@@ -31,6 +31,8 @@ BLOCK_LINES = 3000
 #: Payloads of at least so many bytes are stored once.
 LEAST_SHARED = 0
 COMPRESSION = 3
+#: A task reads back records of about so many compressed bytes.
+BYTES_PER_TASK = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
 RECORD = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
@@ -122,7 +124,7 @@ def _write_blocks(folder: str) -> Callable[[Batches], Batches]:
             file = file or create(path)
             file.write(data)
             out.append({"first_key": lines[0][0], "last_key": lines[-1][0], "file": path, "offset": at,
-                        "length": len(data), "records": len(lines)})
+                        "length": len(data), "records": len(lines), "bytes": sum(x[-1] for x in lines)})
             at += len(data)
             lines.clear()
 
@@ -137,7 +139,7 @@ def _write_blocks(folder: str) -> Callable[[Batches], Batches]:
             file.close()
         yield pa.RecordBatch.from_pylist(out, schema=pa.schema(
             [(n, pa.string()) for n in ("first_key", "last_key", "file")]
-            + [(n, pa.int64()) for n in ("offset", "length", "records")]))
+            + [(n, pa.int64()) for n in ("offset", "length", "records", "bytes")]))
     return run
 
 
@@ -178,7 +180,7 @@ def write_archive(pages: DataFrame, date: str, id_column: str = "page_id", url_c
                                    "key string, page_id long, file string, offset long, length long"), "captures")
     return written(captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
                    .mapInArrow(_write_blocks(f"{folder}/index"), "first_key string, last_key string, file string, "
-                               "offset long, length long, records long"), "capture-directory")
+                               "offset long, length long, records long, bytes long"), "capture-directory")
 
 
 def _read_range(path: str, offset: int, length: int, files: dict) -> bytes:
@@ -219,7 +221,9 @@ def read_archive(directory: DataFrame, keys: list[str] | None = None) -> DataFra
                 for file in files.values():
                     file.close()
 
-    return directory.repartition("file", "offset").mapInArrow(run, RECORD)
+    # The directory is small; what counts for the number of tasks is the records it leads to.
+    tasks = -(-(directory.agg(F.sum("bytes")).first()[0] or 1) // BYTES_PER_TASK)
+    return directory.repartition(max(tasks, directory.sparkSession.sparkContext.defaultParallelism), "file", "offset").mapInArrow(run, RECORD)
 
 
 _FOUND = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
