@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aircast.llm import jaccard, neighbours, packing, warc, words
+from aircast.llm import jaccard, language, licences, neighbours, packing, warc, words
 from aircast.llm.components import components
 from aircast.llm.files import read
 from aircast.llm.jaccard import similar_documents
@@ -139,6 +139,18 @@ def test_classifier_rules_and_language_on_held_out_rows(spark):
     assert identify_language(odd, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_are_not_learned_from_openings(spark):
+    # Invented texts that all open alike for longer than their share of a reference.
+    rng = random.Random(13)
+    opening = " ".join(made_up_words(rng, 400))
+    rows = [(i, opening + " " + " ".join(made_up_words(rng, 1500, "aeioulmn" if i % 2 else "stkrpzye")), "one" if i % 2 else "two")
+            for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_language(docs.where("doc_id >= 130"), fit_languages(docs.where("doc_id < 130"))).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+    assert language._share(b"abcdef", 2, 3) == b"de" and language._share(b"abc", 9, 5) == b"abc"
+
+
 def test_rules_stage_learns_from_documents_that_an_earlier_stage_dropped(spark, workdir):
     # Invented prose; every eleventh text has symbols in it, and no labelled one of these reaches the stage.
     rng = random.Random(12)
@@ -266,7 +278,14 @@ def test_shards_hold_every_text_once(spark):
     assert np.array_equal(np.bincount(tokens[tokens != end]), np.bincount(expected[expected != end]))
 
 
+def test_every_known_sentence_has_a_clue():
+    for sentence in licences.SENTENCES.values():
+        assert any(clue in word for clue in licences.CLUES for word in sentence.split()), sentence
+
+
 def test_licences_by_name_header_and_identifier(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n")
     gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
            "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
            "# (at your option) any later version.\n")
@@ -281,6 +300,18 @@ def test_licences_by_name_header_and_identifier(spark):
         "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
         "The data are released under CC0 1.0.": ["CC0-1.0"], "Distributed under the terms of the ISC license.": ["ISC"],
         "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Released\nunder MIT.": ["MIT"], "Released under MIT.": ["MIT"], "License: MIT": ["MIT"], 'license="Apache 2.0"': ["Apache-2.0"],
+        "It was never licensed under the MIT license.": [], "It isn't released under the MIT license.": [],
+        "It is subject to the terms of the MIT License.": ["MIT"], "Published under the MIT licence.": ["MIT"],
+        "They license MIT students.": [], "All rights reserved.": ["Proprietary"],
+        "Copyright (c) 2020, Example Org\nAll rights reserved.\n" + bsd: ["BSD-2-Clause"],
+        "Copyright (c) 2020, Example Org\nAll rights reserved.\n" + bsd + "\n3. Neither the name of Example Org nor the names "
+        "of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific "
+        "prior written permission.": ["BSD-3-Clause"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0"],
+        "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n": ["LGPL-2.1"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": ["MPL-2.0"],
     }
     got = {r.doc_id: r.licences for r in scan_licences(table(spark, list(cases))).collect()}
     assert got == dict(enumerate(cases.values()))
@@ -297,7 +328,7 @@ def test_licences(spark, data_root):
              'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in\n'
              "compliance with the License. You may obtain a copy of the License at\n\n http://www.apache.org/licenses/LICENSE-2.0"]
     got = {r.doc_id: r.licences for r in scan_licences(table(spark, texts)).collect()}
-    assert got == {0: ["MIT", "Proprietary"], 1: [], 2: [], 3: [], 4: ["Apache-2.0"]}
+    assert got == {0: ["MIT"], 1: [], 2: [], 3: [], 4: ["Apache-2.0"]}
     from tests.helpers import duck
     root = os.path.join(data_root, "sf0.01")
     want = {r.doc_id: (r.mit, r.nc) for r in duck(root, LICENCES_SQL).itertuples()}
