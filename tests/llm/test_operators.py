@@ -139,6 +139,17 @@ def test_classifier_rules_and_language_on_held_out_rows(spark):
     assert identify_language(odd, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_rules_notice_anomalies_without_labels(spark):
+    # Invented prose; one text in fifty is full of capitals, marks and symbols.
+    rng = random.Random(14)
+    texts = [" ".join((w.upper() + "#!?" * 3) if i % 50 == 7 else w for w in made_up_words(rng, 80)) for i in range(500)]
+    docs = table(spark, texts)
+    judged = apply_rules(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
+    assert not any(r.kept for r in judged if r.doc_id % 50 == 7)
+    assert np.mean([r.kept for r in judged if r.doc_id % 50 != 7]) > 0.98
+    assert apply_rules(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
 def test_languages_are_not_learned_from_openings(spark):
     # Invented texts that all open alike for longer than their share of a reference.
     rng = random.Random(13)
