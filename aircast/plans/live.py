@@ -33,10 +33,24 @@ def readings_latest(spark: SparkSession, root: str) -> DataFrame:
     return rd.latest_revision(normalized_readings(spark, root))
 
 
-def daily_pooled(spark: SparkSession, root: str) -> DataFrame:
-    """Pooled 09:00-to-09:00 UTC daily mean per area and formula from the live feed."""
-    latest = readings_latest(spark, root)
-    return agg.offset_day_mean(latest).select("area_code", "formula", "date", "value", "n_readings")
+def daily_pooled(spark: SparkSession, root: str, first: dt.date | None = None,
+                 last: dt.date | None = None) -> DataFrame:
+    """Pooled 09:00-to-09:00 UTC daily mean per area and formula from the live feed.
+
+    With ``first`` and ``last``, only days between them, read from only the
+    readings around them.
+    """
+    readings = normalized_readings(spark, root)
+    # A day's readings begin the day before; another day on either side covers any session time zone.
+    if first:
+        readings = readings.where(F.col("measured_at") >= F.lit(first - dt.timedelta(days=2)))
+    if last:
+        readings = readings.where(F.col("measured_at") < F.lit(last + dt.timedelta(days=2)))
+    days = (agg.offset_day_mean(rd.latest_revision(readings))
+            .select("area_code", "formula", "date", "value", "n_readings"))
+    if first:
+        days = days.where(F.col("date") >= F.lit(first))
+    return days.where(F.col("date") <= F.lit(last)) if last else days
 
 
 def daily_status(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,8 @@ def forecast_history(spark: SparkSession, root: str) -> DataFrame:
                     "model", "written_at"))
 
 
-def actuals(spark: SparkSession, root: str) -> DataFrame:
-    return daily_pooled(spark, root).select("area_code", F.col("formula").alias("pollutant"),
+def actuals(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    return daily_pooled(spark, root, first, last).select("area_code", F.col("formula").alias("pollutant"),
                                             "date", "value")
 
 
@@ -68,8 +68,7 @@ def select_forecasts(spark: SparkSession, root: str, pollutant: str | None = "NO
 
 def timeline(spark: SparkSession, root: str, as_of=dt.date(2024, 10, 28)) -> DataFrame:
     """Eight observed days up to ``as_of`` followed by the three days forecast on it."""
-    obs = (actuals(spark, root)
-           .where(F.col("date").between(F.date_sub(F.lit(as_of), 7), F.lit(as_of)))
+    obs = (actuals(spark, root, as_of - dt.timedelta(days=7), as_of)
            .select("area_code", "pollutant", "date", F.lit(False).alias("is_forecast"), "value"))
     fc = (forecast_history(spark, root).where(F.col("date_predicted") == F.lit(as_of))
           .select("area_code", "pollutant", "date", F.lit(True).alias("is_forecast"),

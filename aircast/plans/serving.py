@@ -72,7 +72,7 @@ def _pivot(daily: DataFrame) -> DataFrame:
 def recent_week(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Recent feed weather of ``as_of`` and the 7 days before, with that day's pollution."""
     return recent_week_from(live.feed_units(spark, root, "truncate"),
-                            live.daily_pooled(spark, root), as_of)
+                            live.daily_pooled(spark, root, as_of - dt.timedelta(days=7), as_of), as_of)
 
 
 def recent_week_from(feed_units: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
