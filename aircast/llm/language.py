@@ -22,6 +22,8 @@ from aircast.llm.words import FOLD, binary_buffers
 #: Each language's reference text: up to this many bytes, taken evenly from so many documents.
 REFERENCE_BYTES = 16_384
 REFERENCE_DOCUMENTS = 64
+#: A language's texts are ranked in so many slices before their first ones are ranked together.
+SLICES = 64
 #: Texts are parsed in pieces of this many bytes; a phrase ends where its piece does.
 PIECE = 256
 PIECES_AT_ONCE = 1 << 14
@@ -136,8 +138,12 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     text, language = F.col(text_column), F.col(language_column).cast("string")
     rows = (labelled.where(text.rlike(r"\p{L}") & language.isNotNull())
             .select(language.alias("language"), F.xxhash64(text).alias("pick"), text.alias("text")))
+    # The first of each slice are found before those of a language, so that a common one doesn't fill a task.
+    cut = F.pmod(F.xxhash64("pick"), F.lit(SLICES))
+    first = F.row_number().over(Window.partitionBy("language", cut).orderBy("pick"))
     order = Window.partitionBy("language").orderBy("pick")
     picks = (rows.select("language", "pick").distinct()
+             .withColumn("place", first).where(F.col("place") <= REFERENCE_DOCUMENTS)
              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= REFERENCE_DOCUMENTS))
     start = (F.pmod("pick", F.greatest(F.length("text") - REFERENCE_BYTES, F.lit(0)) + 1) + 1).cast("int")
     # Copies of a text count once.  The picks are few for each language, so they can go to every task.
