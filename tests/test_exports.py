@@ -63,3 +63,10 @@ def test_time_texts_distinct(spark):
     got = {r["time_text"]: r["measured_at"] for r in exports.export_time_texts(df).collect()}
     assert got == {"20240101 01:00": dt.datetime(2024, 1, 1, 1, 0), "bad": None}
     assert exports.archive_hourly_long(df).where(F.col("measured_at").isNull()).count() == 1
+
+
+def test_daily_means_parse_each_time_once(spark):
+    df = files_df(spark, [("archive/RGX/e1/NO2_202401.csv", export_file(["AQ1"], [("20240101 01:00", ["10"])]))])
+    plan = daily_station_mean(exports.archive_hourly_long(df))._jdf.queryExecution().optimizedPlan().toString()
+    # One for each of the two layouts, before lines fan out to stations.
+    assert plan.count("try_make_timestamp_ntz") == 2
