@@ -18,7 +18,7 @@ from aircast.functions.scalars import (
 from aircast.operators import aggregates as agg
 from aircast.operators import windows as win
 from aircast.plans.archive import PANEL_COLUMNS, archive_panel
-from aircast.session import read_table, run_dir
+from aircast.session import materialize, read_table, run_dir
 from aircast.sources.sinks import read_csv_table, write_table
 from aircast.spec import PANEL_MEASURES, PANEL_NUMERIC, WEATHER_COLUMNS
 
@@ -164,7 +164,7 @@ def split_labels(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     Areas with too few rows to split get none; they are listed in the stored table ``too_short``.
     """
-    rows = complete_rows(archive_panel(spark, root))
+    rows = materialize(complete_rows(archive_panel(spark, root)))  # the exports are read once for both tables
     write_table(win.too_short_to_split(rows, KEY), os.path.join(out_dir or run_dir(spark, "split"), "too_short"))
     return win.chronological_split(rows, KEY, "date").select(KEY, "date", "row_index", "split")
 
@@ -175,4 +175,5 @@ def latest(spark: SparkSession, root: str, n: int = 11) -> DataFrame:
 
 
 def gap_filled(spark: SparkSession, root: str) -> DataFrame:
-    return win.gap_filled(archive_panel(spark, root), KEY, "date", PANEL_NUMERIC)
+    # The calendar and its values both come from the panel; the exports are read once for them.
+    return win.gap_filled(materialize(archive_panel(spark, root)), KEY, "date", PANEL_NUMERIC)
