@@ -20,7 +20,7 @@ from aircast.operators import windows as win
 from aircast.operators.features import feature_scalers, target_scalers
 from aircast.operators.linalg import dot
 from aircast.plans import archive, live, monitoring
-from aircast.plans.training import LinearRun
+from aircast.plans.training import LinearRun, training_set
 from aircast.session import materialize, read_table, run_dir
 from aircast.sources.sinks import incoming_replaces, latest_wins, merge_partitions, write_table
 from aircast.spec import PANEL_NUMERIC, POLLUTANTS, WEATHER_COLUMNS, spec_for
@@ -93,10 +93,13 @@ def daily_panel(feed_units: DataFrame, daily: DataFrame, first: dt.date, last: d
                     day_name(F.col("date")).alias("weekday")))
 
 
-def last_year_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Rounded year-ago feed weather joined to daily pollution on dates in both."""
+def last_year_panel(spark: SparkSession, root: str, pollution: DataFrame | None = None) -> DataFrame:
+    """Rounded year-ago feed weather joined to daily pollution on dates in both.
+
+    ``pollution`` is the stored daily pollution table; without it, the table is built anew.
+    """
     wx = live.feed_units(spark, root, "round")
-    pol = _pivot(pollution_daily(spark, root))
+    pol = _pivot(pollution_daily(spark, root) if pollution is None else pollution)
     return (wx.join(pol, ["area_code", "date"])
             .select("area_code", "date", "no2", "o3", *WEATHER_COLUMNS,
                     day_name(F.col("date")).alias("weekday")))
@@ -171,11 +174,16 @@ def scale_rows(rows: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def serving_features(spark: SparkSession, root: str, as_of: dt.date = FEATURES_AS_OF,
-                     run: LinearRun | None = None) -> DataFrame:
-    recent = recent_week(spark, root, as_of)
-    lookup = year_ago_lookup(recent, last_year_panel(spark, root))
-    run = run or LinearRun(spark, root)
-    return scale_rows(serving_rows(recent, lookup, as_of), run.stats)
+                     run: LinearRun | None = None, pollution: DataFrame | None = None) -> DataFrame:
+    """Scaled features of ``as_of`` per area and target.
+
+    The scaler statistics are those of ``run``, or of the training set without one; ``pollution`` is
+    the stored daily pollution table, if there is one.
+    """
+    recent = materialize(recent_week(spark, root, as_of))
+    lookup = year_ago_lookup(recent, last_year_panel(spark, root, pollution))
+    stats = run.stats if run else training_set(spark, root).stats
+    return scale_rows(serving_rows(recent, lookup, as_of), stats)
 
 
 # --- daily refresh -------------------------------------------------------------------------
@@ -205,9 +213,9 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     """
     out_dir = out_dir or run_dir(spark, "daily-refresh")
     live.feed_weather_table(spark, root, out_dir)
-    pollution_daily_table(spark, root, out_dir)
+    pollution = pollution_daily_table(spark, root, out_dir)
     run = LinearRun(spark, root)
-    batch = materialize(forecast_batch(serving_features(spark, root, as_of, run), run))
+    batch = materialize(forecast_batch(serving_features(spark, root, as_of, run, pollution), run))
     history_path = os.path.join(out_dir, "forecast_history")
     write_table(monitoring.forecast_history(spark, root), history_path, partition_by=["date_predicted"])
     issued_at = dt.datetime.combine(as_of, dt.time(9, 0))
