@@ -78,7 +78,8 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, long):
 def test_long_lists_are_split_into_bounded_blocks(spark):
     # One list of 400 documents: 300 in one component, the others each on their own.
     rows = [(5, 1 + i % 9, i, 40, 0, 0 if i < 300 else i) for i in range(400)] + [(6, 1, i, 40, 0, 0) for i in range(90)]
-    entries = spark.createDataFrame(rows, "run long, part int, id long, n int, position int, root long")
+    entries = (spark.createDataFrame(rows, "run long, part int, id long, n int, position int, root long")
+               .withColumns({c: F.lit(0).cast("long") for c in jaccard.PARITY}))
     lists = {}
     for r in jaccard._block_pairs(entries, 50).collect():
         lists.setdefault(r.run, []).append(r)
