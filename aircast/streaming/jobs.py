@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.functions.scalars import offset_day
@@ -45,12 +45,19 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 # --- hourly readings and daily pooled means ---------------------------------------------------
 
 def _hourly_merge(df: DataFrame) -> DataFrame:
-    winner = F.max_by(F.struct("area_code", "value", "received_at", "reading_id"),
-                      F.struct("received_at", "reading_id"))
-    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("reading_ids"))))
-    return (df.groupBy(*HOURLY_KEY, "day").agg(winner.alias("w"), ids.alias("reading_ids"))
-            .select("w.area_code", *HOURLY_KEY, "w.value", "w.received_at", "w.reading_id",
-                    "reading_ids", "day"))
+    """The last delivery of each station, formula and hour, with the ids of all.
+
+    Few rows share a key, so a window that sorts the rows once is lighter than a grouping, which would sort and ship
+    a large buffer for each row.
+    """
+    same = Window.partitionBy(*HOURLY_KEY)
+    last = same.orderBy(F.desc("received_at"), F.desc("reading_id"))
+    every = last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (df.select("area_code", *HOURLY_KEY, "value", "received_at", "reading_id", "day",
+                      F.collect_list("reading_ids").over(every).alias("reading_ids"), F.row_number().over(last).alias("place"))
+            .where("place = 1")
+            .select("area_code", *HOURLY_KEY, "value", "received_at", "reading_id",
+                    F.array_sort(F.array_distinct(F.flatten("reading_ids"))).alias("reading_ids"), "day"))
 
 
 class ReadingsTables:

@@ -11,6 +11,7 @@ from aircast.sources.readings import latest_revision, normalized_readings
 from aircast.sources.sinks import incoming_replaces, latest_wins, merge_partitions
 from aircast.operators.aggregates import offset_day_mean
 from aircast.plans import streams
+from aircast.streaming import jobs
 from aircast.streaming.jobs import ReadingsTables, landed_stream, run_available
 
 
@@ -128,3 +129,17 @@ def test_streams_resume_and_read_folders_of_part_files(spark, workdir):
         expected = offset_day_mean(latest_revision(normalized_readings(spark.read.parquet(path))))
         assert found == {tuple(r) for r in expected.select("area_code", "formula", "date", "value", "n_readings").collect()}
     assert {tuple(r) for r in streams.readings_daily_mean(spark, workdir).collect()} == found
+
+
+def test_hourly_merge_sorts_readings_once(spark):
+    at = dt.datetime(2024, 1, 2, 3)
+    rows = spark.createDataFrame(
+        [("A", "S", "NO2", at, value, at + dt.timedelta(hours=late), i, ids, at.date())
+         for value, late, i, ids in ((1.0, 2, 7, [7, 3]), (2.0, 5, 4, [4]), (3.0, 5, 2, [2]), (2.0, 5, 4, [4]))],
+        "area_code string, station_code string, formula string, measured_at timestamp, value double, received_at timestamp, "
+        "reading_id long, reading_ids array<long>, day date")
+    merged = jobs._hourly_merge(rows)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # Grouping would sort rows with their buffers both before and after they are dealt to tasks.
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    assert [(r.value, r.reading_id, r.reading_ids) for r in merged.collect()] == [(2.0, 4, [2, 3, 4, 7])]
