@@ -139,3 +139,22 @@ def test_gap_fill_marks_filled_days(spark):
     got = win.gap_filled(df, "k", "date", ["x", "y"]).orderBy("date").collect()
     assert [(r["x"], r["y"], r["filled"]) for r in got] == [
         (1.0, None, False), (1.0, None, True), (1.0, 2.0, True)]
+
+
+@pytest.mark.parametrize("report", [agg.weekly_mean])
+def test_weekly_reports_read_their_rows_once(spark, report):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    days = spark.range(500).select(F.lit("A").alias("k"), F.date_add(F.lit("2022-01-03").cast("date"), F.col("id").cast("int")).alias("date"),
+                                   F.col("id").cast("double").alias("x"))
+    # Made up so that weeks 11 to 20 have no rows.
+    rows = days.where("id < 70 or id >= 140").mapInArrow(counted, days.schema)
+    found = report(rows, "k", "date", ["x"]).collect()
+    assert seen.value == 430
+    if report is agg.weekly_mean:
+        assert [r.x for r in sorted(found, key=lambda r: r.week_end)] == [
+            *(7.0 * w + 3 for w in range(10)), *[None] * 10, *(7.0 * w + 3 for w in range(20, 71)), 498.0]
