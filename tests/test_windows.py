@@ -141,7 +141,7 @@ def test_gap_fill_marks_filled_days(spark):
         (1.0, None, False), (1.0, None, True), (1.0, 2.0, True)]
 
 
-@pytest.mark.parametrize("report", [agg.weekly_mean])
+@pytest.mark.parametrize("report", [agg.weekly_mean, agg.normal_year_profile])
 def test_weekly_reports_read_their_rows_once(spark, report):
     seen = spark.sparkContext.accumulator(0)
 
