@@ -2,30 +2,31 @@
 
 Each whole text gets counts of words, symbols, repeated lines and repeated
 word runs.  Two hard limits reject texts that are too short or mostly
-repetition.  The forest judges the others: its trees split the statistics of a
-sample of documents at random, and a document that ends up alone after
-few splits is unlike the rest.  Labelled documents say which statistics the
-splits should favour, and how few splits are too few.
+repetition.  The forest judges the others: each tree splits the statistics of its own
+small draw from all documents at random, and a document that ends up alone after
+few splits is unlike the rest.  All labelled documents together say which statistics
+the splits should favour, and how few splits are too few.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from aircast.llm.texts import labelled_sample, with_text_columns
+from aircast.llm.storage import written
+from aircast.llm.texts import with_text_columns
 from aircast.llm.words import WHITE, blocks, windows
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: At most so many labelled documents fit the forest and set its threshold.
-SAMPLE_ROWS = 20_000
 TREES = 200
+#: Each tree isolates the rows of its own draw from all documents; larger draws hide anomalies behind each other.
 ROWS_PER_TREE = 256
 #: Rejecting a good document counts as much as keeping so many poor ones.
 GOOD_WEIGHT = 4.0
@@ -112,8 +113,11 @@ class IsolationForest:
         feature = np.zeros((trees, 2 ** depth - 1), np.int64)
         value = np.full((trees, 2 ** depth - 1), np.inf)
         length = np.zeros((trees, 2 ** depth))
+        dealt = rng.permutation(len(rows)) if len(rows) >= trees * per_tree else None
         for t in range(trees):
-            parts = {0: (rows[rng.choice(len(rows), min(per_tree, len(rows)), replace=False)], 0)}
+            drawn = (rng.choice(len(rows), min(per_tree, len(rows)), replace=False) if dealt is None
+                     else dealt[t * per_tree:(t + 1) * per_tree])
+            parts = {0: (rows[drawn], 0)}
             for node in range(2 ** depth - 1):
                 own, splits = parts.pop(node)
                 low, high = (own.min(0), own.max(0)) if len(own) else (np.zeros(rows.shape[1]),) * 2
@@ -145,49 +149,77 @@ def _expected(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def _distance(a: np.ndarray, b: np.ndarray) -> float:
-    """Largest gap between the cumulative shares of two samples, from 0 (alike) to 1 (apart)."""
-    at = np.concatenate([a, b])
-    return float(np.abs(np.searchsorted(np.sort(a), at, "right") / len(a)
-                        - np.searchsorted(np.sort(b), at, "right") / len(b)).max())
+def _by_label(rows: DataFrame, values: Column) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each place of the array ``values``: its distinct values in order, and how many poor and good rows have each."""
+    found = (rows.select("quality", F.posexplode(values).alias("place", "value")).groupBy("place", "value")
+             .agg(F.count_if(F.col("quality") == 0).alias("poor"), F.count_if(F.col("quality") == 1).alias("good"))
+             .toPandas().sort_values(["place", "value"]))
+    return [tuple(own[c].to_numpy() for c in ("value", "poor", "good")) for _, own in found.groupby("place")]
+
+
+def _distance(poor: np.ndarray, good: np.ndarray) -> float:
+    """Largest gap between the cumulative shares of two kinds of rows, from 0 (alike) to 1 (apart)."""
+    return float(np.abs(np.cumsum(poor) / poor.sum() - np.cumsum(good) / good.sum()).max())
+
+
+def _measured(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Id and forest statistics, as ``x``, of every text that passes the hard limits."""
+    def measured(column: pa.Array) -> list[pa.Array]:
+        counts = rule_counts(column)
+        return [*map(pa.array, counts.values()), pa.array(list(_shares(counts)), pa.list_(pa.float64()))]
+    added = dict.fromkeys(COUNTS, LongType()) | {"x": ArrayType(DoubleType())}
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return with_text_columns(texts, "text", added, measured).where(~base_failed()).select("id", "x")
+
+
+def _draw(rows: DataFrame, total: int) -> np.ndarray:
+    """Rows for all trees, about as many as they take in all, each of the ``total`` with the same chance."""
+    pick = F.xxhash64("id", F.lit(SEED))
+    share = min(1.0, 1.05 * TREES * ROWS_PER_TREE / max(total, 1))
+    drawn = rows.where(F.pmod(pick, F.lit(1 << 40)) < int(share * (1 << 40))).select(pick.alias("pick"), "x").collect()
+    return np.array([r.x for r in sorted(drawn)], float)
 
 
 def fit_forest(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                text_column: str = "text") -> IsolationForest | None:
     """Fit on labelled documents and set the threshold that best parts good from poor.
 
-    Uses up to ``SAMPLE_ROWS`` documents, picked by a hash of their id, less
-    those that fail the hard limits.  Splits favour the statistics in which
-    poor documents differ most.  Without at least two good and two poor ones,
-    it is fitted on as many documents of any kind, with splits on all
-    statistics alike and ``UNLABELLED_THRESHOLD``.  None if fewer than two pass
+    All labelled documents that pass the hard limits count.  Splits favour the
+    statistics in which poor ones differ most.  Without at least two good and
+    two poor ones, the forest is fitted on documents of any kind, with splits on
+    all statistics alike and ``UNLABELLED_THRESHOLD``.  None if fewer than two pass
     the hard limits.
     """
-    def sampled(marks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        sample = (with_text_columns(labelled_sample(docs, marks, SAMPLE_ROWS, SEED, id_column, text_column), "text",
-                                    dict.fromkeys(COUNTS, LongType()), lambda x: [*map(pa.array, rule_counts(x).values())])
-                  .where(~base_failed()).drop("text").toPandas().sort_values(["pick", "quality", *COUNTS]))
-        return _shares({c: sample[c].to_numpy() for c in COUNTS}), sample["quality"].to_numpy() == 1
-
-    rows, good = sampled(labels)
-    if min(good.sum(), (~good).sum()) < 2:
-        rows, _ = sampled(docs.select(id_column, F.lit(1).alias("quality")))
-        if len(rows) < 2:
+    marks = (labels.where(F.col("quality").isin(0, 1) & F.col(id_column).isNotNull())
+             .select(F.col(id_column).alias("id"), F.col("quality").cast("int").alias("quality")).distinct())
+    # The statistics are joined, not the texts, so that little is moved.
+    measured = written(_measured(docs, id_column, text_column), "text-statistics")
+    rows = written(measured.join(marks, "id"), "labelled-statistics")
+    counts = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    if min(counts.get(0, 0), counts.get(1, 0)) < 2:
+        drawn = _draw(measured, measured.count())
+        if len(drawn) < 2:
             return None
-        forest = IsolationForest.fit(rows, np.ones(rows.shape[1]))
+        forest = IsolationForest.fit(drawn, np.ones(drawn.shape[1]))
         forest.threshold = UNLABELLED_THRESHOLD
         return forest
-    apart = np.array([_distance(x[good], x[~good]) ** FOCUS for x in rows.T])
-    forest = IsolationForest.fit(rows, (1 - EVEN_SHARE) * apart / max(apart.sum(), 1e-9) + EVEN_SHARE / len(apart))
-    anomaly = forest.score(rows)
-    high, low = np.sort(anomaly[~good]), np.sort(anomaly[good])
-    cuts = np.concatenate([np.unique(anomaly), [1.0]])
-    lost = 1 - np.searchsorted(low, cuts, "right") / len(low)
-    kept = np.searchsorted(high, cuts, "right") / len(high)
-    best = GOOD_WEIGHT * lost + kept
-    # Halfway to the next score, so that rows just like the sample's stay on their side.
+    # Close values count as one, relative to their size, which bounds the number of distinct ones.
+    close = F.transform("x", lambda v: F.round(F.log1p(v), 4))
+    apart = np.array([_distance(poor, good) ** FOCUS for _, poor, good in _by_label(rows, close)])
+    forest = IsolationForest.fit(_draw(rows, sum(counts.values())),
+                                 (1 - EVEN_SHARE) * apart / max(apart.sum(), 1e-9) + EVEN_SHARE / len(apart))
+    shared = docs.sparkSession.sparkContext.broadcast(forest)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.record_batch([batch["quality"], pa.array(shared.value.score(x))], names=["quality", "anomaly"])
+    (anomaly, poor, good), = _by_label(rows.select("quality", "x").mapInArrow(scored, "quality int, anomaly double"),
+                                       F.array(F.round("anomaly", 5)))
+    best = GOOD_WEIGHT * (1 - np.cumsum(good) / good.sum()) + np.cumsum(poor) / poor.sum()
+    # Halfway to the next score, so that rows just like the labelled ones stay on their side.
     at = int(np.argmin(best))
-    forest.threshold = float((cuts[at] + cuts[min(at + 1, len(cuts) - 1)]) / 2)
+    forest.threshold = float((anomaly[at] + np.append(anomaly, 1.0)[at + 1]) / 2)
     return forest
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aircast.llm import jaccard, language, licences, neighbours, packing, warc, words
+from aircast.llm import jaccard, language, licences, neighbours, packing, rules, warc, words
 from aircast.llm.components import components
 from aircast.llm.files import read
 from aircast.llm.jaccard import similar_documents
@@ -140,6 +140,20 @@ def test_classifier_rules_and_language_on_held_out_rows(spark):
     assert identify_language(odd, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    # Made-up words; the poor texts, with symbols in them, are the last 500 of 20,500 in an order by hash.
+    pick = F.xxhash64("id", F.lit(rules.SEED))
+    least = spark.range(20_500).select(pick.alias("pick")).orderBy(F.desc("pick")).limit(500).agg(F.min("pick")).first()[0]
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)),
+                        lambda i: F.concat(F.hex(F.xxhash64("id", i)), F.when(pick >= least, "##").otherwise("")))
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"),
+                                      (pick < least).cast("int").alias("quality"))
+    judged = apply_rules(docs, docs.select("doc_id", "quality")).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = dict(map(tuple, judged))
+    assert kept[0] == 0 and kept[1] > 0.95
+    assert rules.fit_forest(docs, docs.select("doc_id", "quality")).threshold != rules.UNLABELLED_THRESHOLD
+
+
 def test_rules_notice_anomalies_without_labels(spark):
     # Invented prose; one text in fifty is full of capitals, marks and symbols.
     rng = random.Random(14)
